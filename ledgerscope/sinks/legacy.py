@@ -1,0 +1,37 @@
+"""Writing results in the legacy one-line JSON array shapes.
+
+Older runs saved each result as a single JSON array on one line.  The three
+element shapes are ``pair`` (``["key", number]``), ``joined``
+(``"key,number"``) and ``keyed`` (``[["key1", "key2"], number]``).  One array
+is one record, so a file is assembled by one task; these files hold series
+and rankings, not tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def json_string(text: Column) -> Column:
+    """Text as a quoted, escaped JSON string."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"\A\[(.*)\]\z", 1)
+
+
+def pair_element(key: Column, number: Column) -> Column:
+    return F.concat(F.lit("["), json_string(key), F.lit(","), number.cast("string"), F.lit("]"))
+
+
+def joined_element(key: Column, number: Column) -> Column:
+    return json_string(F.concat_ws(",", key, number.cast("string")))
+
+
+def keyed_element(key1: Column, key2: Column, number: Column) -> Column:
+    return F.concat(F.lit("["), F.to_json(F.array(key1, key2)), F.lit(","), number.cast("string"), F.lit("]"))
+
+
+def write_json_array(elements: DataFrame, path: str) -> str:
+    """Write the ``element`` column (JSON text) of every row as one single-line array."""
+    line = elements.agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list("element")), F.lit("]")).alias("value"))
+    line.coalesce(1).write.mode("errorifexists").text(path)
+    return path
