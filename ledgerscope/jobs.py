@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.plans import activity, blocks, contracts, gas, quality, rankings, scams, wash
+from ledgerscope.sinks.registry_csv import write_registry_csv
+from ledgerscope.sinks.reports import read_report_csv, write_report_csv
 from ledgerscope.sinks.results import new_run_folder, save_and_load
+from ledgerscope.sources import exports
+from ledgerscope.sources.registry import read_registry_csv
 from ledgerscope.sources.tables import (
     read_blocks,
     read_contracts,
+    read_export_lines,
     read_scam_reports,
     read_transactions,
 )
@@ -398,3 +403,83 @@ def deduplicated_transactions(spark: SparkSession, input_root: str, output_root:
     path = f"{new_run_folder(spark, 'deduplicated_transactions', output_root)}/transactions"
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- raw exports
+
+
+def read_transaction_export(spark: SparkSession, input_root: str) -> DataFrame:
+    """Typed transactions parsed from raw export lines with the fifteen-field layout."""
+    return exports.read_transaction_lines(read_export_lines(spark, input_root))
+
+
+def read_block_export(spark: SparkSession, input_root: str) -> DataFrame:
+    """Typed blocks parsed from raw export lines, header lines dropped anywhere."""
+    return exports.read_block_lines(read_export_lines(spark, input_root))
+
+
+def read_contract_export(spark: SparkSession, input_root: str) -> DataFrame:
+    """Typed contracts parsed from raw export lines, headers and broken lines dropped."""
+    return exports.read_contract_lines(read_export_lines(spark, input_root))
+
+
+def export_line_quarantine(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Parse all raw export lines; write accepted rows and quarantined lines side by side.
+
+    The run folder holds ``transactions``, ``blocks`` and ``contracts``
+    (Parquet) and ``quarantine`` (JSON Lines).  Returns the quarantine.
+    """
+    lines = read_export_lines(spark, input_root)
+    folder = new_run_folder(spark, "export_line_quarantine", output_root)
+    exports.read_transaction_lines(lines).write.parquet(f"{folder}/transactions")
+    exports.read_block_lines(lines).write.parquet(f"{folder}/blocks")
+    exports.read_contract_lines(lines).write.parquet(f"{folder}/contracts")
+    return save_and_load(exports.quarantine_lines(lines), folder, "quarantine", ["file", "line_no"])
+
+
+# ---------------------------------------------------------------- scam registry files
+
+
+def flatten_scam_registry(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """The flat registry, one row per listed address, also written as headerless CSV."""
+    flat = scams.flatten_registry(read_scam_reports(spark, input_root))
+    folder = new_run_folder(spark, "flatten_scam_registry", output_root)
+    write_registry_csv(flat, f"{folder}/scams_csv")
+    return flat
+
+
+def scam_registry_csv_round_trip(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the flat registry as headerless CSV and return what reading it back gives."""
+    flat = scams.flatten_registry(read_scam_reports(spark, input_root))
+    path = write_registry_csv(flat, f"{new_run_folder(spark, 'scam_registry_csv_round_trip', output_root)}/scams_csv")
+    return read_registry_csv(spark, path)
+
+
+# ---------------------------------------------------------------- chart reports
+
+REPORT_LABELS = {
+    "monthly_tx_count": "Number of transactions",
+    "monthly_avg_value": "Average value of transactions",
+    "monthly_avg_gas_price": "Average gas price",
+    "monthly_avg_contract_gas": "Gas usage",
+}
+
+
+def monthly_series_reports_csv(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the four monthly series as ``Date,<label>`` CSV reports and load them back."""
+    tx, c = read_transactions(spark, input_root), read_contracts(spark, input_root)
+    series = {
+        "monthly_tx_count": (activity.monthly_tx_count(tx), "tx_count"),
+        "monthly_avg_value": (activity.monthly_avg_value(tx), "avg_value"),
+        "monthly_avg_gas_price": (gas.monthly_avg_gas_price(tx), "avg_gas_price"),
+        "monthly_avg_contract_gas": (gas.monthly_avg_contract_gas(tx, c), "avg_gas"),
+    }
+    folder = new_run_folder(spark, "monthly_series_reports_csv", output_root)
+    loaded = []
+    for name, (df, value_col) in series.items():
+        path = write_report_csv(df, f"{folder}/{name}", REPORT_LABELS[name], value_col)
+        loaded.append(read_report_csv(spark, path))
+    out = loaded[0]
+    for df in loaded[1:]:
+        out = out.unionByName(df)
+    return out.orderBy("report", "month")
