@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.plans import activity, blocks, contracts, gas, quality, rankings, scams, wash
+from ledgerscope.plans import activity, approx, blocks, contracts, gas, graph, quality, rankings, scams, trends, wash
 from ledgerscope.sinks.registry_csv import write_registry_csv
 from ledgerscope.sinks.reports import read_report_csv, write_report_csv
 from ledgerscope.sinks.results import new_run_folder, save_and_load
@@ -483,3 +483,61 @@ def monthly_series_reports_csv(spark: SparkSession, input_root: str, output_root
     for df in loaded[1:]:
         out = out.unionByName(df)
     return out.orderBy("report", "month")
+
+
+# ---------------------------------------------------------------- transfer graph
+
+
+def address_pagerank(spark: SparkSession, input_root: str) -> DataFrame:
+    """PageRank of every address in the transfer graph."""
+    return graph.address_pagerank(read_transactions(spark, input_root))
+
+
+def address_connected_components(spark: SparkSession, input_root: str) -> DataFrame:
+    """Every address with its component label and size."""
+    return graph.address_connected_components(read_transactions(spark, input_root))
+
+
+def scam_taint_hops(spark: SparkSession, input_root: str) -> DataFrame:
+    """Addresses within three value hops of a listed scam address."""
+    return graph.scam_taint_hops(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
+
+
+# ---------------------------------------------------------------- approximate and trend analyses
+
+
+def monthly_active_senders_approx(spark: SparkSession, input_root: str) -> DataFrame:
+    """Approximate distinct senders per UTC month."""
+    return approx.monthly_active_senders_approx(read_transactions(spark, input_root))
+
+
+def monthly_gas_price_quantiles_approx(spark: SparkSession, input_root: str) -> DataFrame:
+    """Approximate gas price percentiles per UTC month."""
+    return approx.monthly_gas_price_quantiles_approx(read_transactions(spark, input_root))
+
+
+def top_senders_heavy_hitters_approx(spark: SparkSession, input_root: str) -> DataFrame:
+    """The ten most frequent senders from a bounded-memory summary."""
+    return approx.top_senders_heavy_hitters_approx(read_transactions(spark, input_root))
+
+
+def distinct_counterparties_per_contract_approx(spark: SparkSession, input_root: str) -> DataFrame:
+    """Approximate distinct callers of every called contract."""
+    return approx.distinct_counterparties_per_contract_approx(
+        read_transactions(spark, input_root), read_contracts(spark, input_root)
+    )
+
+
+def monthly_activity_trend_fit(spark: SparkSession, input_root: str) -> DataFrame:
+    """Exponential growth fit of monthly transaction counts."""
+    return trends.monthly_activity_trend_fit(read_transactions(spark, input_root))
+
+
+def monthly_volume_forecast(spark: SparkSession, input_root: str) -> DataFrame:
+    """Forecast transaction counts for the six months after the last month."""
+    return trends.monthly_volume_forecast(read_transactions(spark, input_root))
+
+
+def gas_price_anomaly_months(spark: SparkSession, input_root: str) -> DataFrame:
+    """Months whose mean gas price is far from the typical month."""
+    return trends.gas_price_anomaly_months(read_transactions(spark, input_root))

@@ -1,0 +1,53 @@
+"""Bounded-memory summaries: mergeable heavy-hitter counters.
+
+Spark's built-in ``approx_count_distinct`` (HyperLogLog++) and
+``percentile_approx`` (Greenwald-Khanna) cover distinct counts and
+quantiles.  Frequent items need a summary of their own: each partition keeps
+a Misra-Gries summary of at most ``capacity`` counters, and summaries merge
+by adding counts and trimming back to ``capacity`` (Agarwal et al.,
+"Mergeable Summaries", PODS 2012).  Every estimate undercounts by at most
+N / (capacity + 1), where N is the number of counted items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _trim(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count from all."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def misra_gries(items: DataFrame, column: str, capacity: int) -> DataFrame:
+    """A merged Misra-Gries summary of ``column``: (item, est_count), at most ``capacity`` rows.
+
+    Partitions are summarised in Arrow batches with pandas, one summary per
+    partition; the summaries are merged by one grouped sum (partial sums
+    combine map-side) and trimmed once more.  Memory per task is bounded by
+    ``capacity`` plus one batch.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts()
+            acc = _trim(acc.add(counts, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({"item": acc.index.astype(str), "est_count": acc.values.astype("int64")})
+
+    partial = items.select(column).mapInPandas(summarise, "item string, est_count long")
+    merged = partial.groupBy("item").agg(F.sum("est_count").alias("est_count"))
+
+    # the final trim is a rank cut on the merged counts: the (capacity+1)-th
+    # largest count is subtracted from every counter and non-positive ones drop
+    ranked = merged.orderBy(F.col("est_count").desc(), "item").limit(capacity + 1)
+    cut = ranked.agg(F.when(F.count(F.lit(1)) > capacity, F.min("est_count")).otherwise(F.lit(0))).scalar()
+    return merged.select("item", (F.col("est_count") - cut).alias("est_count")).where(F.col("est_count") > 0)
