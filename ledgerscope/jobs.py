@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.plans import activity, approx, blocks, contracts, gas, graph, quality, rankings, scams, trends, wash
+from ledgerscope.plans import activity, approx, blocks, contracts, gas, graph, models, quality, rankings, scams, trends, wash
 from ledgerscope.sinks.registry_csv import write_registry_csv
 from ledgerscope.sinks.reports import read_report_csv, write_report_csv
 from ledgerscope.sinks.results import new_run_folder, save_and_load
@@ -541,3 +541,16 @@ def monthly_volume_forecast(spark: SparkSession, input_root: str) -> DataFrame:
 def gas_price_anomaly_months(spark: SparkSession, input_root: str) -> DataFrame:
     """Months whose mean gas price is far from the typical month."""
     return trends.gas_price_anomaly_months(read_transactions(spark, input_root))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def scam_address_classifier(spark: SparkSession, input_root: str) -> DataFrame:
+    """Scam-likeness score for every recipient address, trained on registry addresses."""
+    return models.scam_address_classifier(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
+
+
+def address_behaviour_clusters(spark: SparkSession, input_root: str) -> DataFrame:
+    """k-means clusters of addresses by activity profile."""
+    return models.address_behaviour_clusters(read_transactions(spark, input_root), read_blocks(spark, input_root))
