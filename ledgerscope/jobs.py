@@ -85,8 +85,15 @@ def gas_trends_report(spark: SparkSession, input_root: str, output_root: str | N
     """
     tx, c = read_transactions(spark, input_root), read_contracts(spark, input_root)
     folder = new_run_folder(spark, "gas_trends_report", output_root)
-    price = save_and_load(gas.monthly_avg_gas_price(tx), folder, "avg_price", ["month"])
-    used = save_and_load(gas.monthly_avg_contract_gas(tx, c), folder, "avg_gas_used", ["month"])
+    # one scan: both series derive from the per-(recipient, month) partial sums,
+    # kept for the two saves (recomputed from the scan if an executor is lost)
+    partials = gas.gas_partials(tx).persist()
+    try:
+        price_df, used_df = gas.gas_series_from_partials(partials, c)
+        price = save_and_load(price_df, folder, "avg_price", ["month"])
+        used = save_and_load(used_df, folder, "avg_gas_used", ["month"])
+    finally:
+        partials.unpersist()
     return (
         price.select(F.lit("avg_price").alias("series"), "month", F.col("avg_gas_price").alias("average"))
         .unionByName(
@@ -336,10 +343,19 @@ def scam_analysis_report(spark: SparkSession, input_root: str, output_root: str
     """Both scam results from one run, saved as two named results in one folder."""
     tx, r = read_transactions(spark, input_root), read_scam_reports(spark, input_root)
     folder = new_run_folder(spark, "scam_analysis_report", output_root)
-    top = save_and_load(
-        scams.top_scams(tx, r), folder, "top_lucrative_scams", [F.col("total_value").desc(), "scam_id", "category"]
-    )
-    series = save_and_load(scams.monthly_scam_value(tx, r), folder, "ethertimeseries", ["month", "category"])
+    # one scan: both results derive from the matched pairs, a small fraction of
+    # all transactions, kept for the two saves
+    pairs = scams.scam_pairs(tx, r).select("month", "scam_id", "category", "value").persist()
+    try:
+        top = save_and_load(
+            scams.top_scams_from_pairs(pairs), folder, "top_lucrative_scams",
+            [F.col("total_value").desc(), "scam_id", "category"],
+        )
+        series = save_and_load(
+            scams.monthly_scam_value_from_pairs(pairs), folder, "ethertimeseries", ["month", "category"]
+        )
+    finally:
+        pairs.unpersist()
     return top.select(
         F.lit("top_lucrative_scams").alias("result"),
         "scam_id",
