@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.skew import salted_join
 from ledgerscope.session import checkpoint_root
 
 
@@ -24,14 +25,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    larger = both.where(F.col("v") > F.col("u"))
+    return salted_join(larger, low, "u", "v").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u").select(F.col("v").alias("u"), "m")
+    linked = salted_join(down, low, "u", "v").select(F.col("v").alias("u"), "m")
     own = low.select("u", "m")
     return linked.unionByName(own).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
@@ -43,23 +45,28 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     alternating large-star / small-star rounds of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), converge in
     a logarithmic number of rounds; the node with the smallest label is kept
-    as each star's centre.  Output: (node, component).
+    as each star's centre.  The rows of a hub are dealt over several tasks.
+    Output: (node, component).
     """
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    loops = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("node")).distinct()
     e = _cut(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
+    before = None
     for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
-        # both edge sets are distinct, so a full outer join finds any difference
-        diff = nxt.withColumn("new", F.lit(True)).join(e.withColumn("old", F.lit(True)), ["u", "v"], "full")
-        changed = diff.where(F.col("new").isNull() | F.col("old").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _cut(_small_star(_large_star(e)))
+        # order-free fingerprint of a distinct edge set: equal before and after only at the fixed point
+        print_ = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        now = e.agg(F.count(F.lit(1)), print_, F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if now == before:
             break
+        before = now
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # after convergence every edge points from a node to its component's smallest node
-    label = e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    return nodes.join(label, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    # now every edge points from a node to its component's smallest node
+    linked = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = e.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    labels = linked.unionByName(centres)
+    alone = loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return labels.unionByName(alone)
 
 
 def pagerank(
