@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from ledgerscope.llm.batches import text_slices
 
 # Distinct words remembered by a worker before it starts afresh; bounds its memory.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 400_000
 MEMORY_CHARS = 64
 WORD_END = "</w>"
 # The vocabulary's own split of lower-case ASCII text into words, single digits and runs of symbols.
