@@ -112,8 +112,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _missed(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of nodes from different components that share a bucket and could still be linked.
 
-    A link to another component needs enough windows that occur there, which
-    rules out nearly every node by counting, without comparing any two.
+    Two nodes have no more windows in common than either has outside its own
+    component.  Counting those once per node rules out nearly every pair
+    before any two sets are compared.
     """
     placed = crowded.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -123,10 +124,13 @@ def _missed(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame
     each = kept(each)
     shared = kept(each.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("w"))
     counts = each.join(shared, "w").groupBy("node", "n").agg(F.count(F.lit(1)).alias("common"))
-    able = counts.where(F.col("common") * 100 >= F.col("n") * SIMILARITY_PERCENT).select("node")
+    able = counts.where(F.col("common") * 100 >= F.col("n") * SIMILARITY_PERCENT)
     left = kept(placed.join(able, "node"))
-    right = left.select("bucket", F.col("node").alias("v"), F.col("component").alias("other"))
-    pairs = left.join(right, "bucket").where((F.col("component") != F.col("other")) & (F.col("node") < F.col("v")))
+    right = left.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "common")])
+    most = F.least("common", "other_common")
+    enough = most * 100 >= (F.col("n") + F.col("other_n") - most) * SIMILARITY_PERCENT
+    apart = (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other_node"))
+    pairs = left.join(right, "bucket").where(apart & enough).withColumnRenamed("other_node", "v")
     return pairs.select(F.col("node").alias("u"), "v").distinct()
 
 
