@@ -160,6 +160,51 @@ def _windows(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(run, f"lead bigint, window bigint, key {_type(marked)}, at bigint")
 
 
+def _mark_later(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted windows, keep those equal to the one before; also a partition's first and last, as ``edge`` 0 and 1."""
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        lead, window = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("lead", "window"))
+        same = np.zeros(batch.num_rows, dtype=bool)
+        same[1:] = (lead[1:] == lead[:-1]) & (window[1:] == window[:-1])
+        if last is None:
+            yield _with_edge(batch.slice(0, 1), 0)
+        else:
+            same[0] = (lead[0], window[0]) == tuple(last.column(c)[0].as_py() for c in ("lead", "window"))
+        yield _with_edge(batch.filter(pa.array(same)), None)
+        last = batch.slice(batch.num_rows - 1, 1)
+    if last is not None:
+        yield _with_edge(last, 1)
+
+
+def _with_edge(batch: pa.RecordBatch, edge: int | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*batch.columns, pa.array([edge] * batch.num_rows, pa.int32())], names=[*batch.schema.names, "edge"]
+    )
+
+
+def _later_windows(windows: DataFrame, parts: int) -> DataFrame:
+    """(key, windows) of every window that equals an earlier one, found by sorting and comparing neighbours.
+
+    A run of equal windows may go on in the next partition.  Each partition's
+    first and last window, two rows per partition, tell where it does.
+    """
+    order = ["lead", "window", "key", "at"]
+    ranges = windows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    marked = kept(ranges.mapInArrow(_mark_later, f"{_columns(windows)}, edge int"))
+    edges = marked.where("edge IS NOT NULL").orderBy(*order, "edge").toArrow().to_pylist()
+    carried = [b for a, b in zip(edges, edges[1:]) if (a["edge"], b["edge"]) == (1, 0) and all(a[c] == b[c] for c in ("lead", "window"))]
+    joined = windows.sparkSession.createDataFrame([tuple(r[c] for c in order) for r in carried], windows.select(order).schema)
+    later = marked.where("edge IS NULL").select(order).unionByName(joined)
+    return later.select("key", (F.shiftleft("at", 8) + 1).alias("windows"))
+
+
+def _columns(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+
+
 def _cut(texts: DataFrame) -> DataFrame:
     """(key, n_bytes, removed, kept): each text without the bytes that its repeated windows cover."""
 
@@ -202,12 +247,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     unsettled = found.where("NOT whole").groupBy("key")
     unsettled = kept(unsettled.agg(F.collect_list("windows").alias("windows"), F.collect_list("lead").alias("leads")))
-    windows = kept(_windows(texts.join(unsettled, "key")))
-    first = windows.groupBy("lead", "window").agg(F.min(F.struct("key", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = kept(first.where("n > 1").select("lead", "window", "first"))
-    later = windows.join(first, ["lead", "window"]).where(F.struct("key", "at") > F.col("first"))
-    repeats = found.where("whole").select("key", "windows").unionByName(
-        later.select("key", (F.shiftleft("at", 8) + 1).alias("windows"))
-    )
+    later = _later_windows(kept(_windows(texts.join(unsettled, "key"))), parts)
+    repeats = found.where("whole").select("key", "windows").unionByName(later)
     repeats = kept(repeats.groupBy("key").agg(F.collect_list("windows").alias("repeats")))
     return _cut(texts.join(repeats, "key", "left").select("key", "text", "repeats")).withColumnRenamed("key", key)
