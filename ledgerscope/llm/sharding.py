@@ -16,7 +16,8 @@ from ledgerscope.llm.batches import kept
 # a group larger than a shard can settle in several.
 BLOCKS_PER_SHARD = 4
 MAX_ROUNDS = 8
-# While documents move, a shard may hold this share above its quota.
+# While documents move, a shard may hold this share above its quota, not
+# counting those that want to leave it.  Their final number is exact.
 SLACK = 1.05
 # Movers into a shard are admitted in this many lots, as long as they fit.
 LOTS = 1024
@@ -38,7 +39,9 @@ def _propagate(links: DataFrame, quotas: list[int]) -> DataFrame:
     both = kept(links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     # Two linked nodes must not swap places for ever: nodes take turns, by the side on which most neighbours lie.
     turns = both.groupBy("u").agg((F.sum(F.signum(F.col("u") - F.col("v"))) > 0).cast("int").alias("turn"))
-    labels = kept(turns.select(F.col("u").alias("node"), "turn", F.pmod(F.xxhash64("u"), F.lit(len(quotas))).cast("int").alias("shard")))
+    # Each side starts evenly spread, so that where one follows the other, shards stay even.
+    spread = _numbered(turns.withColumnRenamed("u", "node"), "turn", "place", sum(quotas))
+    labels = kept(spread.select("node", "turn", (F.col("place") % len(quotas)).cast("int").alias("shard")))
     idle = 0
     for round_ in range(1, MAX_ROUNDS + 1):
         votes = both.join(labels.select(F.col("node").alias("v"), "shard"), "v").groupBy("u", "shard").agg(F.count(F.lit(1)).alias("n"))
@@ -49,9 +52,10 @@ def _propagate(links: DataFrame, quotas: list[int]) -> DataFrame:
         wishes = labels.where(F.col("turn") == round_ % 2).join(best, "node")
         wishes = wishes.where(F.col("best.n") > F.coalesce(F.try_element_at("votes", "shard"), F.lit(0)))
         lot = F.pmod(F.xxhash64("node", F.lit(round_)), F.lit(LOTS))
-        wishes = kept(wishes.select("node", F.negative("best.s").alias("to"), lot.alias("lot")))
+        wishes = kept(wishes.select("node", "shard", F.negative("best.s").alias("to"), lot.alias("lot")))
         held = {r["shard"]: r["n"] for r in labels.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-        room = [int(q * SLACK) - held.get(s, 0) for s, q in enumerate(quotas)]
+        leaving = {r["shard"]: r["n"] for r in wishes.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+        room = [int(q * SLACK) - held.get(s, 0) + leaving.get(s, 0) for s, q in enumerate(quotas)]
         upto = Window.partitionBy("to").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
         lots = wishes.groupBy("to", "lot").agg(F.count(F.lit(1)).alias("n")).withColumn("total", F.sum("n").over(upto))
         fits = F.col("total") <= F.get(F.array(*map(F.lit, room)), F.col("to"))
