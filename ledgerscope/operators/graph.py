@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.skew import salted_join
+from ledgerscope.operators.skew import every_share, salted_join, share_of
 from ledgerscope.session import checkpoint_root
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -49,10 +49,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Output: (node, component).
     """
     loops = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("node")).distinct()
-    e = _cut(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
+    e = cut_lineage(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     before = None
     for _ in range(max_rounds):
-        e = _cut(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e)))
         # order-free fingerprint of a distinct edge set: equal before and after only at the fixed point
         print_ = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
         now = e.agg(F.count(F.lit(1)), print_, F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
@@ -96,10 +96,10 @@ def pagerank(
         nodes = nodes.unionByName(isolated.select("node"))
     nodes = nodes.distinct()
     out_deg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    # Nodes, weights and the rank vector share one hash partitioning on the
-    # node, so a step shuffles only the per-destination partial sums.
+    # The links stay where they are, a busy sender's dealt over several tasks;
+    # a step moves only the rank vector and the per-destination partial sums.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = _cut(
+    base = cut_lineage(
         nodes.join(out_deg, "node", "left")
         .select("node", F.coalesce("out", F.lit(0)).alias("out"))
         .repartition(parts, "node")
@@ -107,19 +107,18 @@ def pagerank(
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    weights = _cut(
+    weights = cut_lineage(
         links.join(base.withColumnRenamed("node", "src"), "src")
-        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-        .repartition(parts, "node")
+        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("out")).alias("w"), share_of("dst").alias("share"))
+        .repartition(parts, "node", "share")
     )
     teleport = F.lit((1.0 - damping) / n)
-    x = _cut(base.select("node", teleport.alias("x")))
+    x = cut_lineage(base.select("node", teleport.alias("x")))
     done = 0
     while done < max_iter:
-        prev = x
         for _ in range(steps_per_round):
             inflow = (
-                weights.join(x.select("node", "x"), "node")
+                weights.join(x.select("node", "x", every_share().alias("share")), ["node", "share"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
             )
@@ -128,11 +127,13 @@ def pagerank(
                 "node", (teleport + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
             done += 1
-        x = _cut(x.join(last, "node"))
+        x = cut_lineage(x.join(last, "node"))
         delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0]
         x = x.select("node", "x")
-        if delta < tol or prev is None:
+        if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
@@ -153,7 +154,7 @@ def bounded_reach(seeds: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
             .distinct()
             .join(reached, "node", "left_anti")
         )
-        step = _cut(step)
+        step = cut_lineage(step)
         reached = reached.unionByName(step.withColumn("hops", F.lit(hop)))
         frontier = step
     return reached

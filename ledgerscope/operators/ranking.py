@@ -33,6 +33,16 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def total_as_double(amount: str) -> Column:
+    """An exact sum of ``decimal(38,0)`` amounts as double, also where the sum has more than 38 digits.
+
+    Beyond 38 digits, high and low digits are summed apart and joined as doubles.
+    """
+    high = F.sum(F.expr(f"CAST({amount} DIV {10**20}BD AS DECIMAL(38,0))")).cast("double")
+    low = F.sum(F.expr(f"CAST({amount} % {10**20}BD AS DECIMAL(20,0))")).cast("double")
+    return F.coalesce(F.try_sum(amount).cast("double"), high * 1e20 + low)
+
+
 def exact_mean(total: str | Column, count: str | Column) -> Column:
     """An exact integer sum, converted to double, divided by a count.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import utc_day, utc_month
-from ledgerscope.operators.ranking import exact_mean, safe_ratio
+from ledgerscope.operators.ranking import exact_mean, safe_ratio, total_as_double
 from ledgerscope.operators.validity import valid, valid_for
 
 
@@ -30,7 +30,7 @@ def monthly_avg_value(tx: DataFrame) -> DataFrame:
     rows = valid_for(tx, "monthly_value").select(utc_month("block_timestamp").alias("month"), "value")
     return (
         rows.groupBy("month")
-        .agg(F.sum("value").alias("s"), F.count(F.lit(1)).alias("n"))
+        .agg(total_as_double("value").alias("s"), F.count(F.lit(1)).alias("n"))
         .select("month", exact_mean("s", "n").alias("avg_value"))
         .orderBy("month")
     )

@@ -54,12 +54,16 @@ def top_senders_heavy_hitters_approx(tx: DataFrame, k: int = 10, capacity: int =
     return top_k(summary, "est_count", ["from_address"], k)
 
 
-def distinct_counterparties_per_contract_approx(tx: DataFrame, contracts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct callers for every called contract address."""
-    rows = valid(tx, ["block_number"]).where(F.col("from_address").isNotNull())
-    called = rows.join(distinct_addresses(contracts, "address", "to_address"), "to_address", "left_semi")
-    return (
-        called.groupBy(F.col("to_address").alias("address"))
-        .agg(F.approx_count_distinct("from_address", rsd).alias("approx_callers"))
-        .orderBy("address")
-    )
+def distinct_counterparties_per_contract_approx(tx: DataFrame, contracts: DataFrame, log2_cells: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct callers for every called contract address.
+
+    Callers are summarised per recipient before contracts are looked up, so
+    no busy recipient's transactions meet in one task.  The standard error at
+    the default size is under 1%.
+    """
+    rows = valid(tx, ["block_number"]).where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
+    callers = rows.groupBy("to_address").agg(F.hll_sketch_agg("from_address", F.lit(log2_cells)).alias("sketch"))
+    called = callers.join(distinct_addresses(contracts, "address", "to_address"), "to_address", "left_semi")
+    return called.select(
+        F.col("to_address").alias("address"), F.hll_sketch_estimate("sketch").alias("approx_callers")
+    ).orderBy("address")

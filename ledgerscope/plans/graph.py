@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.graph import bounded_reach, connected_components, pagerank
+from ledgerscope.operators.graph import bounded_reach, connected_components, cut_lineage, pagerank
+from ledgerscope.operators.skew import salted_join
 from ledgerscope.operators.validity import valid
 
 
@@ -49,7 +50,7 @@ def address_connected_components(tx: DataFrame) -> DataFrame:
     edges = rows.select(F.col("from_address").alias("u"), F.col("to_address").alias("v"))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
+    return salted_join(labels, sizes, "component", "node").select(F.col("node").alias("address"), "component", "size")
 
 
 def scam_taint_hops(tx: DataFrame, reports: DataFrame, max_hops: int = 3) -> DataFrame:
@@ -60,8 +61,8 @@ def scam_taint_hops(tx: DataFrame, reports: DataFrame, max_hops: int = 3) -> Dat
     part in some link.
     """
     rows = _both_ends(valid(tx, ["block_number", "value"])).where(F.col("value") > 0)
-    links = rows.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct()
+    links = cut_lineage(rows.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct())
     linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
-    seeds = reports.select(F.explode("addresses").alias("node")).distinct().join(linked, "node", "left_semi")
+    seeds = cut_lineage(reports.select(F.explode("addresses").alias("node")).distinct().join(linked, "node", "left_semi"))
     reached = bounded_reach(seeds, links, max_hops)
     return reached.select(F.col("node").alias("address"), F.col("hops").cast("int").alias("hops"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 from collections.abc import Mapping
 
@@ -36,37 +35,23 @@ def build_session(
     return builder.getOrCreate()
 
 
-def object_store_conf(env: Mapping[str, str] | None = None, secure: bool = True) -> dict[str, str]:
-    """Hadoop S3A settings for an S3-compatible store, taken from environment variables.
+def object_store_conf(
+    endpoint: str | None = None, access_key: str | None = None, secret_key: str | None = None, secure: bool = True
+) -> dict[str, str]:
+    """Hadoop S3A settings for an S3-compatible store with path-style access.
 
-    ``S3_ENDPOINT_URL`` and ``BUCKET_PORT`` form the endpoint, the key pair comes
-    from ``AWS_ACCESS_KEY_ID`` and ``AWS_SECRET_ACCESS_KEY``, and path-style
-    access is on.  TLS stays on unless ``secure`` is False.  Pass the result as
-    ``conf`` to :func:`build_session`; paths then take the form
+    Without a key pair the cluster's own credentials apply.  Pass the result
+    as ``conf`` to :func:`build_session`; paths then take the form
     ``s3a://bucket/key``.
     """
-    env = os.environ if env is None else env
-    conf: dict[str, str] = {
+    conf = {
         "spark.hadoop.fs.s3a.path.style.access": "true",
         "spark.hadoop.fs.s3a.connection.ssl.enabled": "true" if secure else "false",
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
     }
-    endpoint = env.get("S3_ENDPOINT_URL")
-    if endpoint:
-        port = env.get("BUCKET_PORT")
-        conf["spark.hadoop.fs.s3a.endpoint"] = f"{endpoint}:{port}" if port else endpoint
-    if env.get("AWS_ACCESS_KEY_ID"):
-        conf["spark.hadoop.fs.s3a.access.key"] = env["AWS_ACCESS_KEY_ID"]
-    if env.get("AWS_SECRET_ACCESS_KEY"):
-        conf["spark.hadoop.fs.s3a.secret.key"] = env["AWS_SECRET_ACCESS_KEY"]
-    return conf
-
-
-def bucket_roots(env: Mapping[str, str] | None = None) -> tuple[str | None, str | None]:
-    """Input and output roots from ``DATA_REPOSITORY_BUCKET`` and ``BUCKET_NAME``."""
-    env = os.environ if env is None else env
-    data = env.get("DATA_REPOSITORY_BUCKET")
-    out = env.get("BUCKET_NAME")
-    return (f"s3a://{data}" if data else None, f"s3a://{out}" if out else None)
+    return {name: value for name, value in conf.items() if value is not None}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -86,9 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="ledgerscope-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
