@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOSE_SPACE = re.compile(r"\s | \s| $")
 
 # Pieces remembered by a worker before it starts afresh; bounds its memory.
-MEMORY_PIECES = 300_000
+MEMORY_PIECES = 200_000
 # Longer pieces are encoded each time, as they hardly ever repeat.
 MEMORY_CHARS = 64
 
