@@ -108,6 +108,16 @@ def daily_transaction_counts(spark: SparkSession, input_root: str) -> DataFrame:
     return activity.daily_tx_count(read_transactions(spark, input_root))
 
 
+def address_first_seen(spark: SparkSession, input_root: str) -> DataFrame:
+    """First block time of every address."""
+    return activity.address_first_seen(read_transactions(spark, input_root))
+
+
+def monthly_fee_totals(spark: SparkSession, input_root: str) -> DataFrame:
+    """Fees offered per UTC month."""
+    return gas.monthly_fee_totals(read_transactions(spark, input_root))
+
+
 def monthly_active_addresses(spark: SparkSession, input_root: str) -> DataFrame:
     """Distinct senders and recipients per UTC month."""
     return activity.monthly_active_addresses(read_transactions(spark, input_root))

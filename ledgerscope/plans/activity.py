@@ -42,6 +42,13 @@ def daily_tx_count(tx: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("tx_count")).orderBy("day")
 
 
+def address_first_seen(tx: DataFrame) -> DataFrame:
+    """Earliest valid block time at which each address sent or received anything."""
+    rows = valid_for(tx, "monthly_count").select("block_timestamp", F.explode(F.array("from_address", "to_address")).alias("address"))
+    first = rows.where(F.col("address").isNotNull()).groupBy("address").agg(F.min("block_timestamp").alias("first"))
+    return first.select("address", F.timestamp_seconds("first").alias("first_seen"))
+
+
 def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     """Distinct non-null senders and recipients per UTC month."""
     rows = valid_for(tx, "monthly_count").select(

@@ -10,10 +10,10 @@ import pytest
 
 from ledgerscope.operators.graph import connected_components, pagerank
 from ledgerscope.operators.skew import salted_join
-from ledgerscope.plans.activity import monthly_avg_value
+from ledgerscope.plans.activity import address_first_seen, monthly_avg_value
 from ledgerscope.plans.approx import distinct_counterparties_per_contract_approx
 from ledgerscope.plans.blocks import transactions_without_block
-from ledgerscope.plans.gas import monthly_avg_contract_gas
+from ledgerscope.plans.gas import monthly_avg_contract_gas, monthly_fee_totals
 from ledgerscope.session import object_store_conf
 
 TX = "hash string, block_hash string, block_number string, from_address string, to_address string, value string, gas string, gas_price string, block_timestamp string"
@@ -54,6 +54,21 @@ def test_extreme_values_do_not_stop_means(spark):
     assert monthly_avg_contract_gas(tx, contracts).first().avg_gas == pytest.approx(2.0**63)
 
 
+def test_fee_totals_and_months_beyond_38_digits(spark):
+    may, june = "1493640000", "1496318400"
+    rows = [dict(gas="21000", gas_price="5"), dict(gas="x"), dict(gas=" 2 ", gas_price="7", to_address=None)]
+    rows = [transaction(block_timestamp=may, **r) for r in rows]
+    rows += [transaction(block_timestamp=june, gas="1"), transaction(block_timestamp=june, gas="100", gas_price="9" * 38)]
+    found = monthly_fee_totals(spark.createDataFrame(rows, TX)).collect()
+    assert [(str(r.month), r.fee_total) for r in found] == [("2017-05-01", 105014), ("2017-06-01", None)]
+
+
+def test_first_seen_as_sender_or_recipient(spark):
+    rows = [transaction(block_timestamp=t, to_address=to) for t, to in (("30", "c"), ("20", None), ("x", "d"), ("40", "a"))]
+    found = address_first_seen(spark.createDataFrame(rows, TX)).selectExpr("address", "unix_seconds(first_seen) AS t")
+    assert {(r.address, r.t) for r in found.collect()} == {("a", 20), ("c", 30)}
+
+
 def test_caller_estimates_within_five_percent(spark):
     calls = spark.range(400 * 3000).selectExpr(
         "'1' AS block_number", "concat('c', id % 400) AS to_address", "concat('a', id) AS from_address"
