@@ -110,28 +110,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _missed(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes from different components that share a bucket and could still be linked.
+    """Pairs of nodes from different components that could still be linked, among the nodes of mixed buckets.
 
-    Two nodes have no more windows in common than either has outside its own
-    component.  Counting those once per node rules out nearly every pair
-    before any two sets are compared.
+    Every set is ordered from its rarest window to its most common one.  The
+    first window that two sets share, in that order, has all their common
+    windows behind it in both, so its place bounds the overlap.  Linked sets
+    therefore share a window near the start of both, where those of edited
+    copies differ, and no link is lost.
     """
     placed = crowded.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = kept(placed.join(mixed.where("low != high").select("bucket"), "bucket"))
-    open_nodes = placed.select("node", "component").distinct()
-    each = sets.join(open_nodes, "node").select("node", "component", F.size("windows").alias("n"), F.explode("windows").alias("w"))
-    each = kept(each)
-    shared = kept(each.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("w"))
-    counts = each.join(shared, "w").groupBy("node", "n").agg(F.count(F.lit(1)).alias("common"))
-    able = counts.where(F.col("common") * 100 >= F.col("n") * SIMILARITY_PERCENT)
-    left = kept(placed.join(able, "node"))
-    right = left.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "common")])
-    most = F.least("common", "other_common")
-    enough = most * 100 >= (F.col("n") + F.col("other_n") - most) * SIMILARITY_PERCENT
-    apart = (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other_node"))
-    pairs = left.join(right, "bucket").where(apart & enough).withColumnRenamed("other_node", "v")
-    return pairs.select(F.col("node").alias("u"), "v").distinct()
+    open_nodes = kept(placed.join(mixed.where("low != high"), "bucket").select("node", "component").distinct())
+    each = kept(sets.join(open_nodes, "node").select("node", "component", F.explode("windows").alias("w")))
+    common = kept(each.groupBy("w").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"))
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "w")))
+    ordered = each.join(common, "w", "left").groupBy("node", "component").agg(ranked.alias("ranked"))
+    starts = ordered.select("node", "component", F.size("ranked").alias("n"), F.posexplode("ranked").alias("at", "x"))
+    starts = starts.where((F.col("n") - F.col("at")) * 100 >= F.col("n") * SIMILARITY_PERCENT).where("x.holders > 1")
+    starts = kept(starts.select("node", "component", "n", (F.col("n") - F.col("at")).alias("rest"), "x.w"))
+
+    # The largest component at a window is never compared with itself.
+    largest = starts.groupBy("w", "component").agg(F.count(F.lit(1)).alias("nodes")).groupBy("w")
+    largest = largest.agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("components"))
+    left = starts.join(largest.where("components > 1").select("w", F.col("top.component").alias("largest")), "w")
+    left = kept(left.where("component != largest"))
+    right = starts.select("w", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest")])
+    once = (F.col("other_component") == F.col("largest")) | (F.col("node") < F.col("other_node"))
+    # common * 100 >= (n + other_n - common) * SIMILARITY_PERCENT, for the most that can be common
+    enough = F.least("rest", "other_rest") * (100 + SIMILARITY_PERCENT) >= (F.col("n") + F.col("other_n")) * SIMILARITY_PERCENT
+    pairs = left.join(right, "w").where((F.col("component") != F.col("other_component")) & once & enough)
+    return pairs.select(F.least("node", "other_node").alias("u"), F.greatest("node", "other_node").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

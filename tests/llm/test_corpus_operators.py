@@ -109,6 +109,27 @@ def test_repeated_passages_equal_a_scan(spark, docs, texts):
     assert repeated_passages.remove_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_links_between_edited_copies_are_all_found(spark):
+    """A large group whose members are mostly too different from each other, and from the first one."""
+    rng, base = random.Random(11), prose(9, 120).split()
+    copies = []
+    for _ in range(250):
+        words = list(rng.choice(copies[-3:])) if copies and rng.random() < 0.3 else list(base)
+        for _ in range(rng.randint(1, 7)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10**6)}"
+        copies.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in copies]
+    expected = list(range(len(sets)))
+    for j, b in enumerate(sets):
+        for i, a in enumerate(sets[:j]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 20 < len(set(expected)) < 230
+    found = near_duplicates.near_duplicates(table(spark, map(" ".join, copies)))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(expected))
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
