@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import utc_hour_of_day
+from ledgerscope.operators.graph import cut_lineage
 from ledgerscope.operators.validity import valid
 
 FEATURES = (
@@ -94,7 +95,7 @@ def scam_address_classifier(tx: DataFrame, reports: DataFrame, every: int = 5) -
         .withColumn("is_listed", F.lit(True))
     )
     feats = address_features(tx).where(F.col("in_count") > 0)
-    data = (
+    data = cut_lineage(  # training reads the rows many times
         feats.join(listed, "address", "left")
         .withColumn("is_listed", F.coalesce("is_listed", F.lit(False)))
         .withColumn("label", F.col("is_listed").cast("double"))
@@ -136,6 +137,7 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 6, see
     feats = address_features(tx).join(mined, "address", "left").withColumn(
         "mined_blocks", F.coalesce("mined_blocks", F.lit(0.0))
     )
+    feats = cut_lineage(feats)  # training reads the rows many times
     cols = [*FEATURES, "mined_blocks"]
     pipeline = Pipeline(
         stages=[

@@ -22,7 +22,7 @@ from ledgerscope.functions.text import is_hash
 from ledgerscope.functions.time import utc_instant, utc_month
 from ledgerscope.operators.ranking import exact_mean
 from ledgerscope.operators.validity import valid_for
-from ledgerscope.plans.quality import inclusion_order_key
+from ledgerscope.plans.quality import latest_inclusions
 from ledgerscope.plans.scams import flatten_registry
 from ledgerscope.sources.tables import BLOCK_COLUMNS, TRANSACTION_COLUMNS
 from ledgerscope.streaming.sinks import latest_by_key, segment_writer
@@ -153,11 +153,6 @@ def start_scam_payment_alerts(
 # ---------------------------------------------------------------- transaction ingest (upsert by hash)
 
 
-def _reduce_by_hash(rows: DataFrame) -> DataFrame:
-    row = F.struct(*(F.col(c) for c in TRANSACTION_COLUMNS))
-    return rows.groupBy("hash").agg(F.min_by(row, inclusion_order_key()).alias("r")).select("r.*")
-
-
 def start_transaction_ingest(tx_stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Merge arriving rows into a table keyed by hash.
 
@@ -170,7 +165,7 @@ def start_transaction_ingest(tx_stream: DataFrame, table: str, checkpoint: str,
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = _reduce_by_hash(batch.where(is_hash("hash")))
+        winners = latest_inclusions(batch.where(is_hash("hash")))
         winners.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return _start(tx_stream, checkpoint, "append", trigger_once, foreach_batch=merge)
@@ -184,7 +179,7 @@ def ingested_table(spark: SparkSession, table: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], TX_SCHEMA)
-    return _reduce_by_hash(log.drop("batch_id"))
+    return latest_inclusions(log.drop("batch_id"))
 
 
 def compact_ingested(spark: SparkSession, table: str, target: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import subprocess
 import sys
 
@@ -14,6 +15,7 @@ from ledgerscope.plans.activity import address_first_seen, monthly_avg_value
 from ledgerscope.plans.approx import distinct_counterparties_per_contract_approx
 from ledgerscope.plans.blocks import transactions_without_block
 from ledgerscope.plans.gas import monthly_avg_contract_gas, monthly_fee_totals
+from ledgerscope.plans.wash import DAY, wash_trade_cycles
 from ledgerscope.session import object_store_conf
 
 TX = "hash string, block_hash string, block_number string, from_address string, to_address string, value string, gas string, gas_price string, block_timestamp string"
@@ -106,3 +108,28 @@ def test_local_session_without_a_checkpoint_folder(tmp_path):
     env = {**os.environ, "SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": here}
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=120)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_transfer_cycles_equal_all_triples(spark):
+    """Cycles on one busy triangle and around it, many across midnight."""
+    rng = random.Random(3)
+    rows = []
+    for number in range(160):
+        sender, recipient = rng.choice(["ab", "bc", "ca", "ab", "bc", "ca", "ad", "db", "ba", "aa"])
+        rows.append((number, sender, recipient, 1_500_000_000 + number * 4_000, rng.randint(1, 9)))
+    expected = {}
+    for n1, a, b, t1, v1 in rows:
+        for n2, b2, c, t2, _ in rows[n1 + 1 :]:
+            if b2 != b or len({a, b, c}) < 3 or t2 - t1 > DAY:
+                continue
+            for _, c3, a3, t3, v3 in rows[n2 + 1 :]:
+                if (c3, a3) == (c, a) and t3 - t1 <= DAY:
+                    n, out, back, span = expected.get((a, b, c), (0, 0, 0, DAY))
+                    expected[a, b, c] = (n + 1, out + v1, back + v3, min(span, t3 - t1))
+    table = [
+        transaction(block_number=str(n), from_address=a, to_address=b, block_timestamp=str(t), value=str(v)) | {"transaction_index": "0"}
+        for n, a, b, t, v in rows
+    ]
+    found = wash_trade_cycles(spark.createDataFrame(table, f"{TX}, transaction_index string")).collect()
+    assert len(expected) > 3
+    assert {tuple(r[:3]): (r[3], int(r[4]), int(r[5]), r[6]) for r in found} == expected
