@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.batches import kept, lists, text_slices
 from ledgerscope.llm.hashing import LOWER, mix, text_bytes, window_hashes, word_hashes
 from ledgerscope.operators.graph import connected_components
+from ledgerscope.operators.skew import salted_join
 
 WINDOW_WORDS = 5
 # Linked if 100 * common windows >= SIMILARITY_PERCENT * windows of either.
@@ -132,8 +133,8 @@ def _missed(crowded: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame
     # The largest component at a window is never compared with itself.
     largest = starts.groupBy("w", "component").agg(F.count(F.lit(1)).alias("nodes")).groupBy("w")
     largest = largest.agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("components"))
-    left = starts.join(largest.where("components > 1").select("w", F.col("top.component").alias("largest")), "w")
-    left = kept(left.where("component != largest"))
+    largest = largest.where("components > 1").select("w", F.col("top.component").alias("largest"))
+    left = kept(salted_join(starts, largest, "w", "node").where("component != largest"))
     right = starts.select("w", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "rest")])
     once = (F.col("other_component") == F.col("largest")) | (F.col("node") < F.col("other_node"))
     # common * 100 >= (n + other_n - common) * SIMILARITY_PERCENT, for the most that can be common
