@@ -21,7 +21,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NO_NULL_MARKER, "multiLine": "true", "mode": "FAILFAST"}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NO_NULL_MARKER, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def write_registry_csv(flat: DataFrame, path: str) -> str:

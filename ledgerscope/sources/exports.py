@@ -10,16 +10,18 @@ trailing carriage return and a leading byte-order mark, and split with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.text import empty_as_null, parse_amount, parse_epoch_seconds, parse_integer
+from ledgerscope.sources.tables import BLOCK_COLUMNS, CONTRACT_COLUMNS, TRANSACTION_COLUMNS
 
-TRANSACTION_FIELDS = 15
-BLOCK_FIELDS = 19
-CONTRACT_FIELDS = 6
+KIND_COLUMNS = {"transactions": TRANSACTION_COLUMNS, "blocks": BLOCK_COLUMNS, "contracts": CONTRACT_COLUMNS}
+KIND_FIELDS = {kind: len(columns) for kind, columns in KIND_COLUMNS.items()}
 
-KIND_FIELDS = {"transactions": TRANSACTION_FIELDS, "blocks": BLOCK_FIELDS, "contracts": CONTRACT_FIELDS}
+TRANSACTION_FIELDS = KIND_FIELDS["transactions"]
+BLOCK_FIELDS = KIND_FIELDS["blocks"]
+CONTRACT_FIELDS = KIND_FIELDS["contracts"]
 
 
 def clean_line(line: str | Column = "line") -> Column:
@@ -42,6 +44,19 @@ def _field(i: int) -> Column:
     return empty_as_null(F.get(F.col("fields"), i))
 
 
+def read_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The CSV files of one export, every field as text, as the analyses take it.
+
+    ``kind`` is ``transactions``, ``blocks`` or ``contracts``.  Lines with
+    another number of fields and header lines are dropped; empty fields become
+    NULL.  Large uncompressed files are read by many tasks.
+    """
+    columns = KIND_COLUMNS[kind]
+    lines = spark.read.text(path, lineSep="\n").select(split_fields("value").alias("fields"))
+    rows = lines.where((F.size("fields") == len(columns)) & (F.get("fields", 1) != columns[1]))
+    return rows.select(*[_field(i).alias(c) for i, c in enumerate(columns)])
+
+
 def read_transaction_lines(lines: DataFrame) -> DataFrame:
     """Typed transactions from lines with exactly fifteen fields.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerscope.functions.text import parse_integer
 from ledgerscope.sinks.registry_csv import READ_OPTIONS
 
 REPORT_STRUCT = (
@@ -12,9 +14,11 @@ REPORT_STRUCT = (
 )
 DOCUMENT_SCHEMA = f"result map<string, {REPORT_STRUCT}>"
 
+# Ids are parsed after reading; MALFORMED holds the text of a row with too few or too many fields.
+MALFORMED = "malformed"
 FLAT_SCHEMA = (
-    "id bigint, name string, url string, coin string, category string, "
-    "subcategory string, address string, reporter string, status string"
+    "id string, name string, url string, coin string, category string, "
+    f"subcategory string, address string, reporter string, status string, {MALFORMED} string"
 )
 
 
@@ -27,13 +31,17 @@ def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The flat registry written by :func:`ledgerscope.sinks.registry_csv.write_registry_csv`.
+def read_registry_csv(spark: SparkSession, path: str, rejected: Observation | None = None) -> DataFrame:
+    """A flat registry: headerless nine-field CSV, one row per listed address.
 
     Quote-aware and multi-line, so a field holding a comma, quote or line
-    break comes back as written; a malformed line fails the read instead of
-    vanishing.
+    break comes back as written.  Rows whose id is no integer or that do not
+    have nine fields are dropped; ``rejected`` receives their number as
+    ``rows`` once the result has been computed.
     """
-    return (
-spark.read.schema(FLAT_SCHEMA).options(**READ_OPTIONS).csv(path)
-    )
+    options = {**READ_OPTIONS, "columnNameOfCorruptRecord": MALFORMED}
+    found = spark.read.schema(FLAT_SCHEMA).options(**options).csv(path)
+    found = found.withColumn("id", F.when(F.col(MALFORMED).isNull(), parse_integer("id")))
+    if rejected is not None:
+        found = found.observe(rejected, F.count_if(F.col("id").isNull()).alias("rows"))
+    return found.where("id IS NOT NULL").drop(MALFORMED)

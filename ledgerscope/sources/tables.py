@@ -65,6 +65,11 @@ SCAM_REPORT_COLUMNS = (
     "status",
 )
 
+SCAM_REPORT_SCHEMA = (
+    "report_key string, id bigint, name string, url string, coin string, category string, "
+    "subcategory string, addresses array<string>, reporter string, status string"
+)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -91,7 +96,7 @@ def read_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 def read_scam_reports(spark: SparkSession, root: str) -> DataFrame:
     """The scam registry, one row per report with its list of addresses."""
-    return read_table(spark, root, "scam_reports")
+    return spark.read.schema(SCAM_REPORT_SCHEMA).parquet(table_path(root, "scam_reports"))
 
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
