@@ -1,8 +1,8 @@
 """Benchmark items that leaked into training documents, word for word or edited.
 
-Runs of three words that are rare in the corpus join documents with test
-items; a Smith-Waterman alignment of the item with the passage around the
-match then scores the copy.
+Every run of three words that a document shares with a test item makes the
+passage around it a candidate; a Smith-Waterman alignment of the item with
+that passage then scores the copy.
 """
 
 from __future__ import annotations
@@ -11,16 +11,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import kept, text_slices
 from ledgerscope.llm.hashing import text_bytes, window_hashes, word_hashes
 
 SEED_WORDS = 3
-# Of every STRETCH neighbouring seeds of an item, the rarest half is used.
-STRETCH = 4
-SEEDS_PER_STRETCH = 2
 # Share of the best possible alignment score from which a passage counts as a copy.
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -120,13 +117,9 @@ def find_leaks(
     buckets = planted.select(bucket.alias("b")).distinct().toPandas()["b"].to_numpy(dtype=np.int64)
     hits = kept(_seeds(texts, buckets))
 
-    rows = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    stretch = Window.partitionBy("item", F.floor(F.col("item_at") / STRETCH)).orderBy("n", "item_at")
-    rare = planted.join(rows, "seed").withColumn("rank", F.row_number().over(stretch)).where(F.col("rank") <= SEEDS_PER_STRETCH)
-    rare = kept(rare.select("seed", "item", "item_at"))
-    # matches of one copy lie on nearly one diagonal
+    # matches of one copy lie on nearly one diagonal, so they make one candidate
     start = F.col("at") - F.col("item_at")
-    places = hits.join(rare, "seed").groupBy("key", "item", F.floor(start / MARGIN).alias("place"))
+    places = hits.join(planted, "seed").groupBy("key", "item", F.floor(start / MARGIN).alias("place"))
     places = places.agg(F.min(start).alias("low"), F.max(start).alias("high"))
     texts_of = items.groupBy(F.col("key").alias("item")).agg(F.min("text").alias("item_text"))
     tries = places.join(texts_of, "item").groupBy("key").agg(F.collect_list(F.struct("item", "item_text", "low", "high")).alias("tries"))

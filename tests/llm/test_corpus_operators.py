@@ -171,6 +171,15 @@ def test_leaks_word_for_word_and_edited(spark):
     assert decontamination.find_leaks(table(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    """The runs of words that an edited copy keeps are those that most other copies hold too."""
+    items = [prose(400 + i, 18) for i in range(8)]
+    edited = [" ".join("other" if k % 4 == i % 4 else w for k, w in enumerate(item.split())) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_leaks(table(spark, [*items, *edited]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 8) for i in range(16)}
+
+
 def test_secrets_and_the_ledger(spark):
     # credentials made up for this test
     key, hexes = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
