@@ -1,7 +1,8 @@
 """Shards of equal document counts that keep linked documents together, by balanced label propagation.
 
-Linked documents start anywhere and move, round by round, to the shard that
-holds most of their neighbours, as far as that shard's quota allows.
+Linked documents move, round by round, to the shard that holds most of their
+neighbours, as far as that shard's quota allows.  The first copy of a text
+starts in a shard that has room for all copies; other documents start anywhere.
 Documents without links then fill the shards to exactly equal counts.
 """
 
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import kept
 
-# A group of equal texts is linked in blocks of a quarter of a shard, so that
-# a group larger than a shard can settle in several.
-BLOCKS_PER_SHARD = 4
 MAX_ROUNDS = 8
 # While documents move, a shard may hold this share above its quota, not
 # counting those that want to leave it.  Their final number is exact.
@@ -25,23 +23,62 @@ LOTS = 1024
 ROWS_PER_BUCKET = 20_000
 
 
-def equal_text_links(facts: DataFrame, block_rows: int) -> DataFrame:
-    """Link each copy of a text to the first copy of its block: (u, v)."""
-    groups = kept(facts.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    blocks = F.ceil(F.col("n") / block_rows)
-    copies = kept(facts.join(groups, "content").select("content", "node", F.pmod(F.xxhash64("node"), blocks).alias("block")))
-    first = kept(copies.groupBy("content", "block").agg(F.min("node").alias("v")))
-    return copies.join(first, ["content", "block"]).where("node != v").select(F.col("node").alias("u"), "v")
+def pack(sizes: dict[int, int], quotas: list[int]) -> list[tuple[int, int, int, int, int, int]]:
+    """Room for groups of equal texts, as (size, groups from, to, copies from, to, shard).
 
-
-def _propagate(links: DataFrame, quotas: list[int]) -> DataFrame:
-    """(node, shard) of every linked node after at most MAX_ROUNDS rounds."""
+    ``sizes`` gives the number of groups of each size.  From the largest on,
+    each group goes whole to the fullest shard that can hold it.  A group that
+    fits into none is cut, and fills the emptiest shards.
+    """
+    free, plan = list(quotas), []
+    for size, count in sorted(sizes.items(), reverse=True):
+        done = 0
+        for s in sorted(range(len(free)), key=free.__getitem__):
+            if whole := min(count - done, free[s] // size):
+                plan.append((size, done, done + whole, 0, size, s))
+                done += whole
+                free[s] -= whole * size
+        for group in range(done, count):
+            at = 0
+            while at < size:
+                s = max(range(len(free)), key=free.__getitem__)
+                part = min(size - at, free[s])
+                plan.append((size, group, group + 1, at, at + part, s))
+                at += part
+                free[s] -= part
+    return plan
+
+
+def equal_text_links(facts: DataFrame, quotas: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Links (u, v) from each copy of a text to the first one, and the shard (node, start) where that one starts.
+
+    A text with more copies than fit into a shard has a first copy in each shard that it needs.
+    """
+    n = sum(quotas)
+    groups = facts.groupBy("content").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("node")).where("size > 1")
+    groups = kept(_numbered(kept(groups), "size", "group", n).drop("node"))
+    sizes = {r["size"]: r["n"] for r in groups.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = ("size", "group_from", "group_to", "copy_from", "copy_to", "start")
+    plan = facts.sparkSession.createDataFrame(pack(sizes, quotas), ", ".join(f"{c} bigint" for c in names))
+    copies = kept(_numbered(kept(facts.select("content", "node").join(groups, "content")), "content", "copy", n))
+    inside = "group >= group_from AND group < group_to AND copy >= copy_from AND copy < copy_to"
+    copies = kept(copies.join(F.broadcast(plan), "size").where(inside).select("content", "node", F.col("start").cast("int").alias("start")))
+    first = kept(copies.groupBy("content", "start").agg(F.min("node").alias("v")))
+    links = copies.join(first, ["content", "start"]).where("node != v").select(F.col("node").alias("u"), "v")
+    return links, first.select(F.col("v").alias("node"), "start")
+
+
+def _propagate(links: DataFrame, quotas: list[int], starts: DataFrame | None = None) -> DataFrame:
+    """(node, shard) of every linked node after at most MAX_ROUNDS rounds; ``starts`` (node, start) places some at first."""
     both = kept(links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     # Two linked nodes must not swap places for ever: nodes take turns, by the side on which most neighbours lie.
     turns = both.groupBy("u").agg((F.sum(F.signum(F.col("u") - F.col("v"))) > 0).cast("int").alias("turn"))
     # Each side starts evenly spread, so that where one follows the other, shards stay even.
     spread = _numbered(turns.withColumnRenamed("u", "node"), "turn", "place", sum(quotas))
-    labels = kept(spread.select("node", "turn", (F.col("place") % len(quotas)).cast("int").alias("shard")))
+    anywhere = (F.col("place") % len(quotas)).cast("int")
+    if starts is not None:
+        spread, anywhere = spread.join(starts, "node", "left"), F.coalesce("start", anywhere)
+    labels = kept(spread.select("node", "turn", anywhere.alias("shard")))
     idle = 0
     for round_ in range(1, MAX_ROUNDS + 1):
         votes = both.join(labels.select(F.col("node").alias("v"), "shard"), "v").groupBy("u", "shard").agg(F.count(F.lit(1)).alias("n"))
@@ -92,7 +129,8 @@ def shard_documents(
 
     Shards differ by at most one document, and ``slot`` numbers a shard's
     documents from 0 without gaps.  ``links`` (u, v) names pairs of keys to
-    keep together; without it, documents of equal text are linked.  ``size``
+    keep together; without it, documents of equal text are linked, and parted
+    only where no shard has room for all of them.  ``size``
     is the text's UTF-8 length plus one; a null text counts as empty.  Null
     keys and repeated rows are placed like any other row; links reach every
     row that has the key.  Other columns of ``docs`` do not matter.
@@ -108,14 +146,15 @@ def shard_documents(
     facts = kept(facts)
     n = facts.count()
     quotas = [n // shards + (s < n % shards) for s in range(shards)]
+    starts = None
     if links is None:
-        pairs = equal_text_links(facts, max(1, n // (shards * BLOCKS_PER_SHARD)))
+        pairs, starts = equal_text_links(facts, quotas)
     else:
         first = kept(facts.groupBy("key").agg(F.min("node").alias("node")))
         ends = links.join(first.toDF("u", "a"), "u").join(first.toDF("v", "b"), "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
         same = facts.join(first.withColumnRenamed("node", "v"), "key").select(F.col("node").alias("u"), "v")
         pairs = ends.unionByName(same).where("u != v").distinct()
-    labels = _propagate(kept(pairs), quotas)
+    labels = _propagate(kept(pairs), quotas, starts)
 
     settled = kept(_numbered(labels, "shard", "slot", n).where(F.col("slot") < _pick(quotas, "shard")).select("node", "shard", "slot"))
     held = {r["shard"]: r["n"] for r in settled.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}

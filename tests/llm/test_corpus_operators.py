@@ -223,10 +223,20 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, texts):
     placed = defaultdict(set)
     for r in sharding.shard_documents(table(spark, pairs), 4).collect():
         placed[r.doc_id // 2].add(r.shard)
-    assert sum(len(s) > 1 for s in placed.values()) <= 6
+    assert all(len(s) == 1 for s in placed.values())
     assert sharding.shard_documents(table(spark, []), 4).count() == 0
 
 
+def test_only_texts_with_more_copies_than_a_shard_holds_are_parted(spark):
+    copies = {"largest": 70, "a": 45, "b": 30, "c": 20, "d": 9, "e": 2}  # 50 rows a shard
+    rows = [text for text, n in copies.items() for _ in range(n)] + [prose(i, 5) for i in range(24)]
+    random.Random(2).shuffle(rows)
+    placed = defaultdict(set)
+    for r in sharding.shard_documents(table(spark, rows), 4).collect():
+        placed[rows[r.doc_id]].add(r.shard)
+    assert {text: len(placed[text]) for text in copies} == {"largest": 2, "a": 1, "b": 1, "c": 1, "d": 1, "e": 1}
+
+
 def test_quality_learns_from_labels(spark):
     good = [prose(i, 60) for i in range(150)]
     bad = [" ".join(w + "$%#" for w in prose(i, 60).split()) for i in range(150, 300)]
