@@ -3,7 +3,8 @@
 The text gives a likelihood per language; the language that the page declares,
 the suffix of its address and the languages usual on its host shift it.  Host
 priors lean on the host's parent domain, and that on the whole corpus, the
-more so the fewer documents a host has.
+more so the fewer documents a host has.  Every other language competes as one
+class of its own, so that a text is not forced into a language it does not fit.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from ledgerscope.llm.hashing import LOWER, text_bytes
 from ledgerscope.operators.skew import salted_join
 
 LANGUAGES = ("de", "en", "es", "fr")
+OTHER = "other"
+CLASSES = (*LANGUAGES, OTHER)
+# Language codes that name no language.
+UNSTATED = "und|unk|mul|mis|zxx"
 # Labelled documents per language that the text model is fitted on, about, at most.
 TRAINING_ROWS = 1_000
 BUCKETS = 1 << 14
@@ -45,33 +50,43 @@ def triples(text: str | None) -> np.ndarray:
     return (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * 0x9E3779B1 >> 12 & (BUCKETS - 1)
 
 
+def _stated(code: Column) -> Column:
+    """The class that a language code names; null if it names none."""
+    code = F.lower(code)
+    listed = F.substring(code, 1, 2)
+    return F.when(listed.isin(*LANGUAGES), listed).when(code.rlike(rf"^(?!{UNSTATED})[a-z]{{2,3}}([-_]|$)"), OTHER)
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> np.ndarray:
-    """Log-likelihoods of letter triples per language, from documents of known language.
+    """Log-likelihoods of letter triples per class, from documents of known language.
 
-    Around TRAINING_ROWS documents of each language take part, chosen by a
-    hash of the text; null texts and other languages are left out.
+    Around TRAINING_ROWS documents of each class take part, chosen by a hash of
+    the text; null texts are left out.  For other languages every triple is
+    equally likely, or half so if there are documents to learn the rest from.
     """
-    rows = labelled.select(labelled[text].alias("text"), labelled[language].alias("lang")).where(F.col("lang").isin(*LANGUAGES) & F.col("text").isNotNull())
+    rows = labelled.select(labelled[text].alias("text"), _stated(labelled[language]).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, TRAINING_ROWS / n))) for k, n in sizes.items()], F.lit(0.0))
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(LANGUAGES), BUCKETS), dtype=np.int64)
+        counts = np.zeros((len(CLASSES), BUCKETS), dtype=np.int64)
         for part in text_slices(batches, "text"):
             for t, k in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
-                counts[LANGUAGES.index(k)] += np.bincount(triples(t), minlength=BUCKETS)
+                counts[CLASSES.index(k)] += np.bincount(triples(t), minlength=BUCKETS)
         which, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(bucket), pa.array(counts[which, bucket])], names=["lang", "bucket", "n"])
 
     found = rows.mapInArrow(run, "lang bigint, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((len(LANGUAGES), BUCKETS), 0.5)
+    counts = np.full((len(CLASSES), BUCKETS), 0.5)
     counts[found["lang"].to_numpy(), found["bucket"].to_numpy()] += found["n"].to_numpy()
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    shares[-1] = (shares[-1] + 1 / BUCKETS) / 2
+    return np.log(shares)
 
 
 def _text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``evidence``, its tempered log-likelihood per language; null for a text without letters."""
+    """Replace ``text`` by ``evidence``, its tempered log-likelihood per class; null for a text without letters."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -79,7 +94,7 @@ def _text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
             for t in part.column("text").to_pylist():
                 found = triples(t)
                 known = bool(len(found)) and bool(_LETTERS[text_bytes(t)].any())
-                mean = model[:, found].mean(axis=1) if known else np.full(len(LANGUAGES), np.nan)
+                mean = model[:, found].mean(axis=1) if known else np.full(len(CLASSES), np.nan)
                 rows.append((mean * min(len(found), MOST_TRIPLES)).astype(np.float64).tobytes())
             rest = [part.column(c) for c in ("row", "key", "declared", "suffix", "host")]
             yield pa.RecordBatch.from_arrays([*rest, lists(rows, np.float64, pa.float64())], names=["row", "key", "declared", "suffix", "host", "evidence"])
@@ -96,9 +111,9 @@ def _posterior(logs: Column) -> Column:
 
 def _host_priors(scored: DataFrame) -> DataFrame:
     """(host, prior): language shares of each host, smoothed towards its parent domain and the corpus."""
-    sums = [F.sum(F.get("own", F.lit(i))).alias(f"n{i}") for i in range(len(LANGUAGES))]
+    sums = [F.sum(F.get("own", F.lit(i))).alias(f"n{i}") for i in range(len(CLASSES))]
     by_host = kept(scored.where("host IS NOT NULL").groupBy("host").agg(*sums))
-    again = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(LANGUAGES))]
+    again = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(CLASSES))]
     parent = F.regexp_replace("host", r"^[^.]*\.(?=[^.]*\.)", "")
     by_domain = kept(by_host.groupBy(parent.alias("domain")).agg(*again))
     total = by_domain.agg(*again).first()
@@ -108,10 +123,10 @@ def _host_priors(scored: DataFrame) -> DataFrame:
         n = sum(columns[1:], columns[0])
         return [(c + b * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT) for c, b in zip(columns, base)]
 
-    own = [F.col(f"n{i}") for i in range(len(LANGUAGES))]
+    own = [F.col(f"n{i}") for i in range(len(CLASSES))]
     domains = by_domain.select("domain", *[p.alias(f"p{i}") for i, p in enumerate(smoothed(own, [F.lit(c / sum(counts)) for c in counts]))])
     hosts = by_host.withColumn("domain", parent).join(domains, "domain")
-    return hosts.select("host", F.array(*smoothed(own, [F.col(f"p{i}") for i in range(len(LANGUAGES))])).alias("prior"))
+    return hosts.select("host", F.array(*smoothed(own, [F.col(f"p{i}") for i in range(len(CLASSES))])).alias("prior"))
 
 
 def identify_language(
@@ -125,6 +140,7 @@ def identify_language(
 ) -> DataFrame:
     """Likeliest language of every document: (key, language, probability, kept), one row per input row.
 
+    A document in none of LANGUAGES has the language ``other`` and is rejected.
     ``declared``, ``host`` and ``suffix`` name columns with the language the
     page states, its host and its address's last label; each may be absent,
     null or unknown and then says nothing.  A null text or one without letters
@@ -139,7 +155,7 @@ def identify_language(
         F.monotonically_increasing_id().alias("row"),
         docs[key].alias("key"),
         docs[text].alias("text"),
-        F.substring(column(declared), 1, 2).alias("declared"),
+        _stated(column(declared)).alias("declared"),
         column(suffix).alias("suffix"),
         column(host).alias("host"),
     )
@@ -148,22 +164,21 @@ def identify_language(
     priors = kept(_host_priors(scored))
     joined = salted_join(scored, priors, "host", "row", "left")
 
-    spread = len(LANGUAGES) - 1
+    spread = len(CLASSES) - 1
     country = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
-    known = F.col("declared").isin(*LANGUAGES)
+    known = F.col("declared").isNotNull()
     fused = []
-    for i, name in enumerate(LANGUAGES):
+    for i, name in enumerate(CLASSES):
         stated = F.when(F.col("declared") == name, DECLARED_TRUST).otherwise((1 - DECLARED_TRUST) / spread)
         address = F.try_element_at(country, "suffix")
         placed = F.when(address == name, SUFFIX_TRUST).otherwise((1 - SUFFIX_TRUST) / spread)
-        prior = F.coalesce(F.get("prior", F.lit(i)), F.lit(1 / len(LANGUAGES)))
+        prior = F.coalesce(F.get("prior", F.lit(i)), F.lit(1 / len(CLASSES)))
         fused.append(
             F.get("evidence", F.lit(i)) + F.log(prior) + F.when(known, F.log(stated)).otherwise(0.0) + F.when(address.isNotNull(), F.log(placed)).otherwise(0.0)
         )
     result = joined.withColumn("all", F.when(F.col("own").isNotNull(), _posterior(F.array(*fused))))
     top = F.array_max("all")
-    names = F.array(*map(F.lit, LANGUAGES))
+    names = F.array(*map(F.lit, CLASSES))
     language = F.get(names, F.array_position("all", top).cast("int") - 1)
-    return result.select(
-        F.col("key").alias(key), language.alias("language"), top.alias("probability"), F.coalesce(top >= THRESHOLD, F.lit(False)).alias("kept")
-    )
+    certain = F.coalesce((top >= THRESHOLD) & (language != OTHER), F.lit(False))
+    return result.select(F.col("key").alias(key), language.alias("language"), top.alias("probability"), certain.alias("kept"))

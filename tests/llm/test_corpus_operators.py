@@ -259,6 +259,17 @@ def test_language_from_text_and_other_evidence(spark):
     assert found[902].language == "fr" and not found[900].kept and not found[901].kept
 
 
+def test_other_languages_are_rejected(spark):
+    letters = {"de": "aeinrsüß", "en": "aehtonsw", "es": "aeosñrlí", "fr": "aeuxéèlq"}
+    listed = [(i, prose(i, 30, letters[k]), k, None) for i, k in enumerate(list(letters) * 30)]
+    unlisted = [(200 + i, prose(i, 30, "абвгдежзик" if i % 2 else "bcdfgkmpvz"), (None, "ru", "und", "pl-PL")[i % 4], None) for i in range(12)]
+    docs = spark.createDataFrame(listed + unlisted, "doc_id bigint, text string, lang string, source string")
+    for known in (docs.where("doc_id < 200"), docs):
+        found = by_id(language.identify_language(docs, language.train(known)))
+        assert all(found[i].language == k and found[i].kept for i, _, k, _ in listed)
+        assert all(found[i].language == "other" and not found[i].kept for i, *_ in unlisted)
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(3, 40))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
