@@ -3,7 +3,8 @@
 ``run(spark, root)`` applies them to the ``documents`` table of an input root.
 A stage takes (spark, docs, root).  All but the last return the columns of
 ``documents``; null texts and empty tables pass through every stage that does
-not reject them, and further columns are carried along.
+not reject them, and further columns are carried along.  Stages reject single
+rows, so document ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -13,24 +14,32 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm import byte_bpe, decontamination, language, near_duplicates, secrets
 from ledgerscope.llm.batches import kept
-from ledgerscope.llm.queries import vocabulary, without
+from ledgerscope.llm.queries import ROW_ID, numbered_rows, vocabulary, without
+from ledgerscope.operators.skew import salted_join
 from ledgerscope.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    found = language.identify_language(docs, language.train(docs))
-    return without(docs, found.where("NOT kept"))
+    rows = numbered_rows(docs)
+    return without(rows, language.identify_language(rows, language.train(rows), key=ROW_ID).where("NOT kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    rows = numbered_rows(docs)
+    found = near_duplicates.near_duplicates(rows, key=ROW_ID).select(ROW_ID, "component_id")
+    found = kept(found.join(rows.select(ROW_ID, "doc_id"), ROW_ID))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID)
+    groups = found.groupBy("component_id").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = kept(groups.select("component_id", F.col(f"first.{ROW_ID}").alias("first")))
+    return without(rows, salted_join(found, first, "component_id", ROW_ID).where(F.col(ROW_ID) != F.col("first")))
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    return without(docs, decontamination.find_leaks(docs, read_table(spark, root, "benchmark")))
+    rows = numbered_rows(docs)
+    return without(rows, decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), key=ROW_ID))
 
 
 def secrets_redacted(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -28,6 +28,8 @@ from ledgerscope.sources.tables import read_table
 
 SHARDS = 16
 TOKEN_LIMIT = 2048
+# Column that tells rows apart where document ids are missing or repeated.
+ROW_ID = "_row_id"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -131,7 +133,11 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key ``rejected`` does not list; a null key counts as a key of its own."""
-    listed = kept(rejected.select(rejected[key].alias("rejected_key")).distinct())
-    return docs.join(listed, docs[key].eqNullSafe(listed["rejected_key"]), "left_anti")
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ROW_ID for every row, written once so that each later reading finds the same numbers."""
+    return kept(docs.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered ``rows`` that ``rejected`` does not list by ROW_ID, without their numbers."""
+    return rows.join(kept(rejected.select(ROW_ID).distinct()), ROW_ID, "left_anti").drop(ROW_ID)

@@ -281,3 +281,14 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert 0 in left and not left & {1, 2, 3, 4, 5, 6, 7, 16, 17, 18}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_pipeline_stages_reject_single_rows(spark, tmp_path):
+    """Ids that are missing or repeated neither take other rows along nor protect a row."""
+    item, clean, copied = prose(50, 40), [prose(60 + i, 60) for i in range(3)], prose(70, 60)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, clean[0]), (None, "123 !!"), (None, copied), (7, copied), (7, copied), (7, clean[1]), (None, f"{prose(80, 30)} {item}"), (8, clean[2]), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(0, clean[0]), (7, copied), (7, clean[1]), (8, clean[2])])
