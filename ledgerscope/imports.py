@@ -6,22 +6,26 @@ only the columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgerscope.plans.scams import registry_entries, registry_reports
-from ledgerscope.sources.exports import read_export_files
-from ledgerscope.sources.registry import read_registry_csv, read_registry_document
+from ledgerscope.sources.exports import LOADED, read_export_files, read_export_rows
+from ledgerscope.sources.registry import read_registry_document, read_registry_rows
 from ledgerscope.sources.tables import table_path
 
 TABLES = {"transactions": "txs", "blocks": "blocks", "contracts": "contracts"}
 
 
-def import_export(spark: SparkSession, kind: str, path: str, input_root: str) -> None:
+def import_export(spark: SparkSession, kind: str, path: str, input_root: str) -> dict[str, int]:
     """Write the CSV files of one export (transactions, blocks or contracts) as its table under ``input_root``.
 
-    An existing table is never replaced.
+    Returns how many lines were left out, by reason: ``blank``,
+    ``field_count`` or ``header``.  They are counted in a second pass over the
+    files.  An existing table is never replaced.
     """
     read_export_files(spark, path, kind).write.parquet(table_path(input_root, TABLES[kind]))
+    left_out = read_export_rows(spark, path, kind).where(f"outcome != '{LOADED}'").groupBy("outcome").count()
+    return {r["outcome"]: r["count"] for r in left_out.collect()}
 
 
 def import_registry_document(spark: SparkSession, path: str, input_root: str) -> None:
@@ -32,7 +36,10 @@ def import_registry_document(spark: SparkSession, path: str, input_root: str) ->
 
 def import_registry_csv(spark: SparkSession, path: str, input_root: str) -> int:
     """Write a flat registry as the scam report table under ``input_root``; returns how many rows were rejected."""
-    rejected = Observation()
-    reports = registry_reports(read_registry_csv(spark, path, rejected))
-    reports.write.parquet(table_path(input_root, "scam_reports"))
-    return rejected.get["rows"]
+    rows = read_registry_rows(spark, path).persist()
+    try:
+        reports = registry_reports(rows.where("id IS NOT NULL"))
+        reports.write.parquet(table_path(input_root, "scam_reports"))
+        return rows.where("id IS NULL").count()
+    finally:
+        rows.unpersist()

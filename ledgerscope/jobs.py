@@ -11,16 +11,18 @@ analysis and leave the action to the caller.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.plans import exports as export_plans
 from ledgerscope.plans import activity, approx, blocks, contracts, gas, graph, models, quality, rankings, scams, trends, wash
 from ledgerscope.sinks.registry_csv import write_registry_csv
 from ledgerscope.sinks.reports import read_report_csv, write_report_csv
-from ledgerscope.sinks.results import new_run_folder, save_and_load
+from ledgerscope.sinks.results import new_run_folder, save_and_load, save_json
 from ledgerscope.sources import exports
-from ledgerscope.sources.registry import read_registry_csv
+from ledgerscope.sources.registry import read_registry_csv, read_registry_document, read_registry_rows
 from ledgerscope.sources.tables import (
     read_blocks,
     read_contracts,
@@ -118,6 +120,11 @@ def monthly_fee_totals(spark: SparkSession, input_root: str) -> DataFrame:
     return gas.monthly_fee_totals(read_transactions(spark, input_root))
 
 
+def monthly_cohort_retention(spark: SparkSession, input_root: str) -> DataFrame:
+    """Active addresses per UTC month and cohort of first appearance."""
+    return activity.monthly_cohort_retention(read_transactions(spark, input_root))
+
+
 def monthly_active_addresses(spark: SparkSession, input_root: str) -> DataFrame:
     """Distinct senders and recipients per UTC month."""
     return activity.monthly_active_addresses(read_transactions(spark, input_root))
@@ -153,6 +160,11 @@ def value_magnitude_histogram(spark: SparkSession, input_root: str) -> DataFrame
     return activity.value_magnitude_histogram(read_transactions(spark, input_root))
 
 
+def gas_price_by_block_fullness(spark: SparkSession, input_root: str) -> DataFrame:
+    """Mean gas price per UTC month and fullness of the including block."""
+    return gas.gas_price_by_block_fullness(read_transactions(spark, input_root), read_blocks(spark, input_root))
+
+
 def hourly_gas_price_profile(spark: SparkSession, input_root: str) -> DataFrame:
     """Mean gas price by UTC hour of day."""
     return gas.hourly_gas_price_profile(read_transactions(spark, input_root))
@@ -240,6 +252,11 @@ def round_trip_transfers(spark: SparkSession, input_root: str) -> DataFrame:
     return wash.round_trip_transfers(read_transactions(spark, input_root))
 
 
+def monthly_wash_adjusted_volume(spark: SparkSession, input_root: str) -> DataFrame:
+    """Artificial and remaining transfer volume per UTC month."""
+    return wash.monthly_wash_adjusted_volume(read_transactions(spark, input_root))
+
+
 def wash_trade_cycles(spark: SparkSession, input_root: str) -> DataFrame:
     """Three-address transfer cycles completed within a day."""
     return wash.wash_trade_cycles(read_transactions(spark, input_root))
@@ -349,13 +366,10 @@ def monthly_scam_value_by_category_distinct(spark: SparkSession, input_root: str
     return scams.monthly_scam_value(tx, r, dedupe=True)
 
 
-def scam_analysis_report(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Both scam results from one run, saved as two named results in one folder."""
-    tx, r = read_transactions(spark, input_root), read_scam_reports(spark, input_root)
-    folder = new_run_folder(spark, "scam_analysis_report", output_root)
-    # one scan: both results derive from the matched pairs, a small fraction of
-    # all transactions, kept for the two saves
-    pairs = scams.scam_pairs(tx, r).select("month", "scam_id", "category", "value").persist()
+def _save_scam_results(pairs: DataFrame, folder: str) -> DataFrame:
+    """Save the ranking and the monthly series of matched pairs in one folder; returns both."""
+    # both results derive from the matched pairs, a small fraction of all transactions
+    pairs = pairs.select("month", "scam_id", "category", "value").persist()
     try:
         top = save_and_load(
             scams.top_scams_from_pairs(pairs), folder, "top_lucrative_scams",
@@ -366,23 +380,48 @@ def scam_analysis_report(spark: SparkSession, input_root: str, output_root: str
         )
     finally:
         pairs.unpersist()
-    return top.select(
-        F.lit("top_lucrative_scams").alias("result"),
-        "scam_id",
-        F.lit(None).cast("date").alias("month"),
-        "category",
-        "total_value",
-    ).unionByName(
-        series.select(
-            F.lit("ethertimeseries").alias("result"),
-            F.lit(None).cast("bigint").alias("scam_id"),
-            "month",
-            "category",
-            "total_value",
-        )
+    return scams.tagged_results(top, series)
+
+
+def scam_analysis_report(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Both scam results from one run and one scan, saved as two named results in one folder."""
+    tx, r = read_transactions(spark, input_root), read_scam_reports(spark, input_root)
+    return _save_scam_results(scams.scam_pairs(tx, r), new_run_folder(spark, "scam_analysis_report", output_root))
+
+
+def scam_analysis_from_document(
+    spark: SparkSession, document: str, input_root: str, output_root: str | None = None
+) -> DataFrame:
+    """Both scam results from the registry's own nested document and the transactions of ``input_root``.
+
+    The document is flattened to headerless CSV, with each report's key as its
+    id, and read back.  Rows whose id is no integer are dropped and counted:
+    their number is the third result, ``dropped_rows``, in ``total_value``.
+    The run folder receives the CSV and all three results.
+    """
+    folder = new_run_folder(spark, "scam_analysis_from_document", output_root)
+    entries = scams.registry_entries(read_registry_document(spark, document)).withColumn("id", F.col("report_key"))
+    rows = read_registry_rows(spark, write_registry_csv(scams.flatten_registry(entries), f"{folder}/registry_csv")).persist()
+    try:
+        pairs = scams.pairs_with_rows(read_transactions(spark, input_root), rows.where("id IS NOT NULL"))
+        results = _save_scam_results(pairs, folder)
+        dropped = rows.agg(F.count_if(F.col("id").isNull()).alias("dropped_rows"))
+        dropped = save_and_load(dropped, folder, "dropped_rows")
+    finally:
+        rows.unpersist()
+    return results.unionByName(
+        dropped.select(
+            F.lit("dropped_rows").alias("result"), F.col("dropped_rows").cast("decimal(38,0)").alias("total_value")
+        ),
+        allowMissingColumns=True,
     )
 
 
+def scam_campaign_totals(spark: SparkSession, input_root: str) -> DataFrame:
+    """What each campaign of reports with common addresses received."""
+    return scams.campaign_totals(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
+
+
 def scam_category_totals(spark: SparkSession, input_root: str) -> DataFrame:
     """Total value and credited payments per scam category."""
     return scams.scam_category_totals(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
@@ -463,6 +502,33 @@ def export_line_quarantine(spark: SparkSession, input_root: str, output_root: st
     return save_and_load(exports.quarantine_lines(lines), folder, "quarantine", ["file", "line_no"])
 
 
+def analyses_from_exports(spark: SparkSession, exports_root: str, output_root: str | None = None) -> DataFrame:
+    """Four monthly series and three rankings straight from CSV exports, each export parsed once.
+
+    ``exports_root`` holds the folders ``transactions``, ``blocks`` and
+    ``contracts``.  The run folder receives every result by name, the
+    summaries they follow from, and ``line_outcomes``: how many lines were
+    loaded and how many were not, with the reason.
+    """
+    folder = new_run_folder(spark, "analyses_from_exports", output_root)
+    summarise = {
+        "transactions": export_plans.summarise_transactions,
+        "blocks": export_plans.summarise_blocks,
+        "contracts": export_plans.summarise_contracts,
+    }
+    summaries = {}
+    for kind, summary in summarise.items():
+        rows = exports.read_export_rows(spark, f"{exports_root.rstrip('/')}/{kind}", kind)
+        summary(rows).write.parquet(f"{folder}/summaries/{kind}")
+        summaries[kind] = spark.read.parquet(f"{folder}/summaries/{kind}")
+    save_json(export_plans.line_outcomes(summaries), folder, "line_outcomes")
+    saved = [
+        save_and_load(result, folder, name)
+        for name, result in export_plans.analyses(*(summaries[kind] for kind in summarise)).items()
+    ]
+    return reduce(DataFrame.unionByName, saved).orderBy("analysis", "month", "rank")
+
+
 # ---------------------------------------------------------------- scam registry files
 
 

@@ -49,6 +49,27 @@ def address_first_seen(tx: DataFrame) -> DataFrame:
     return first.select("address", F.timestamp_seconds("first").alias("first_seen"))
 
 
+def monthly_cohort_retention(tx: DataFrame) -> DataFrame:
+    """How many addresses of each cohort are active per UTC month; a cohort is a first active month.
+
+    Transactions are read once and reduced to the distinct months of every
+    address, which then also tell its first one.
+    """
+    rows = valid_for(tx, "monthly_count").select(
+        utc_month("block_timestamp").alias("month"), F.explode(F.array("from_address", "to_address")).alias("address")
+    )
+    active = rows.where("address IS NOT NULL").distinct()
+    cohort = F.min("month").over(Window.partitionBy("address")).alias("cohort_month")
+    counts = active.select(cohort, "month").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_addresses"))
+    # everyone is active in the first month
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_addresses"))).over(Window.partitionBy("cohort_month"))
+    return (
+        counts.withColumn("cohort_size", size)
+        .withColumn("retention", F.col("active_addresses") / F.col("cohort_size"))
+        .orderBy("cohort_month", "month")
+    )
+
+
 def monthly_active_addresses(tx: DataFrame) -> DataFrame:
     """Distinct non-null senders and recipients per UTC month."""
     rows = valid_for(tx, "monthly_count").select(

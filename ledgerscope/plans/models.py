@@ -7,12 +7,15 @@ runs distributed over the feature rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import utc_hour_of_day
@@ -106,18 +109,19 @@ def scam_address_classifier(tx: DataFrame, reports: DataFrame, every: int = 5) -
     w_pos = 0.5 / positive_share if positive_share > 0 else 1.0
     w_neg = 0.5 / (1.0 - positive_share) if positive_share < 1 else 1.0
     weighted = train.withColumn("w", F.when(F.col("label") == 1, w_pos).otherwise(w_neg))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=0.01, maxIter=100),
-        ]
-    )
-    model = pipeline.fit(weighted)
-    scored = model.transform(data)
-    return scored.select(
-        "address", "is_listed", "held_out", vector_to_array("probability")[1].alias("score")
-    )
+    weighted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
+    model = LogisticRegression(weightCol="w", regParam=0.01, maxIter=100).fit(weighted)
+    return data.select("address", "is_listed", "held_out", logistic_score(model, FEATURES).alias("score"))
+
+
+def logistic_score(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """Probability of the positive class as an expression of the feature columns.
+
+    ``model.transform`` sends the fitted model to the executors, and with it the
+    session it came from, which fails once that session holds an ``Observation``.
+    """
+    margin = reduce(add, (F.col(c) * float(w) for c, w in zip(features, model.coefficients)), F.lit(float(model.intercept)))
+    return 1 / (1 + F.exp(-margin))
 
 
 def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:

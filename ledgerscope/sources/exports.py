@@ -44,17 +44,43 @@ def _field(i: int) -> Column:
     return empty_as_null(F.get(F.col("fields"), i))
 
 
-def read_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The CSV files of one export, every field as text, as the analyses take it.
+# Where a header line repeats its column's own name, and what that name is.
+HEADER_FIELD = {"transactions": (0, "hash"), "blocks": (1, "hash"), "contracts": (0, "address")}
+LOADED = "loaded"
+
+
+def line_outcome(kind: str, fields: str = "fields") -> Column:
+    """What becomes of a line of one export: ``loaded``, or why not.
 
-    ``kind`` is ``transactions``, ``blocks`` or ``contracts``.  Lines with
-    another number of fields and header lines are dropped; empty fields become
-    NULL.  Large uncompressed files are read by many tasks.
+    ``blank`` if nothing is left of it, ``field_count`` for a wrong number of
+    fields, ``header`` for a line of column names.
+    """
+    at, name = HEADER_FIELD[kind]
+    f = F.col(fields)
+    return (
+        F.when((F.size(f) == 1) & (F.get(f, 0) == ""), "blank")
+        .when(F.size(f) != KIND_FIELDS[kind], "field_count")
+        .when(F.get(f, at) == name, "header")
+        .otherwise(LOADED)
+    )
+
+
+def read_export_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Every line of one export's CSV files: its ``outcome`` and its fields as text.
+
+    ``kind`` is ``transactions``, ``blocks`` or ``contracts``.  Empty fields
+    are NULL, and so are all fields of a line that is not loaded.  Large
+    uncompressed files are read by many tasks.
     """
-    columns = KIND_COLUMNS[kind]
     lines = spark.read.text(path, lineSep="\n").select(split_fields("value").alias("fields"))
-    rows = lines.where((F.size("fields") == len(columns)) & (F.get("fields", 1) != columns[1]))
-    return rows.select(*[_field(i).alias(c) for i, c in enumerate(columns)])
+    judged = lines.withColumn("outcome", line_outcome(kind))
+    values = {c: F.when(F.col("outcome") == LOADED, _field(i)) for i, c in enumerate(KIND_COLUMNS[kind])}
+    return judged.select("outcome", *[value.alias(c) for c, value in values.items()])
+
+
+def read_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The loaded lines of one export's CSV files, every field as text, as the analyses take it."""
+    return read_export_rows(spark, path, kind).where(F.col("outcome") == LOADED).drop("outcome")
 
 
 def read_transaction_lines(lines: DataFrame) -> DataFrame:

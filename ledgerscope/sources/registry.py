@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.text import parse_integer
@@ -31,17 +31,18 @@ def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def read_registry_csv(spark: SparkSession, path: str, rejected: Observation | None = None) -> DataFrame:
-    """A flat registry: headerless nine-field CSV, one row per listed address.
+def read_registry_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of a flat registry: headerless nine-field CSV, one row per listed address.
 
     Quote-aware and multi-line, so a field holding a comma, quote or line
-    break comes back as written.  Rows whose id is no integer or that do not
-    have nine fields are dropped; ``rejected`` receives their number as
-    ``rows`` once the result has been computed.
+    break comes back as written.  ``id`` is NULL in rows to reject: those
+    whose id is no integer or that do not have nine fields.
     """
     options = {**READ_OPTIONS, "columnNameOfCorruptRecord": MALFORMED}
     found = spark.read.schema(FLAT_SCHEMA).options(**options).csv(path)
-    found = found.withColumn("id", F.when(F.col(MALFORMED).isNull(), parse_integer("id")))
-    if rejected is not None:
-        found = found.observe(rejected, F.count_if(F.col("id").isNull()).alias("rows"))
-    return found.where("id IS NOT NULL").drop(MALFORMED)
+    return found.withColumn("id", F.when(F.col(MALFORMED).isNull(), parse_integer("id"))).drop(MALFORMED)
+
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The usable rows of a flat registry, see :func:`read_registry_rows`."""
+    return read_registry_rows(spark, path).where("id IS NOT NULL")
