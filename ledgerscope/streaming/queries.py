@@ -25,6 +25,7 @@ from ledgerscope.operators.validity import valid_for
 from ledgerscope.plans.quality import latest_inclusions
 from ledgerscope.plans.scams import flatten_registry
 from ledgerscope.sources.tables import BLOCK_COLUMNS, TRANSACTION_COLUMNS
+from ledgerscope.sinks.keyed_table import read_keyed_table, upsert
 from ledgerscope.streaming.sinks import latest_by_key, segment_writer
 
 TX_SCHEMA = ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS)
@@ -154,38 +155,23 @@ def start_scam_payment_alerts(
 
 
 def start_transaction_ingest(tx_stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Merge arriving rows into a table keyed by hash.
+    """Upsert arriving rows by hash into a table that stores one row per hash.
 
     The kept row of a hash is the minimum of a total order
-    (:func:`ledgerscope.plans.quality.inclusion_order_key`), so merging is
-    associative and commutative: each batch writes its own winners as a
-    segment, and the table is the winners over all segments.  A replayed
-    batch overwrites its own segment, so restarts neither lose nor
-    duplicate rows.  :func:`compact_ingested` folds segments into one.
+    (:func:`ledgerscope.plans.quality.inclusion_order_key`), so the table does
+    not depend on how the rows were cut into batches.  See
+    :mod:`ledgerscope.sinks.keyed_table` for restarts and replays.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_inclusions(batch.where(is_hash("hash")))
-        winners.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        upsert(batch.where(is_hash("hash")), batch_id, table, "hash", latest_inclusions)
 
     return _start(tx_stream, checkpoint, "append", trigger_once, foreach_batch=merge)
 
 
 def ingested_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: one row per hash over all segments."""
-    try:
-        log = spark.read.schema(f"{TX_SCHEMA}, batch_id bigint").parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], TX_SCHEMA)
-    return latest_inclusions(log.drop("batch_id"))
-
-
-def compact_ingested(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write the current table once to ``target`` (a new folder) and return it."""
-    ingested_table(spark, table).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """The current table: one row per hash."""
+    return read_keyed_table(spark, table, TX_SCHEMA)
 
 
 # ---------------------------------------------------------------- distinct blocks per miner
@@ -211,7 +197,6 @@ def miner_block_counts_table(spark: SparkSession, table: str) -> DataFrame:
 __all__ = [
     "BLOCK_SCHEMA",
     "TX_SCHEMA",
-    "compact_ingested",
     "hourly_gas_price_table",
     "ingested_table",
     "miner_block_counts_table",

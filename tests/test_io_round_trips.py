@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgerscope import jobs
 from ledgerscope.plans.scams import flatten_registry, registry_entries
 from ledgerscope.sinks.registry_csv import write_registry_csv
 from ledgerscope.sources import exports
+from ledgerscope.sources.legacy import import_json_array
 from ledgerscope.sources.registry import read_registry_csv, read_registry_document
 from tests.conftest import data_dir
 
@@ -60,3 +62,36 @@ def test_chart_reports_round_trip(spark):
     expected = jobs.activity.monthly_tx_count(jobs.read_transactions(spark, root))
     got = {r.month: r.value for r in counts.collect()}
     assert got == {r.month: float(r.tx_count) for r in expected.collect()}
+
+
+def test_saved_arrays_are_read_in_pieces(spark, tmp_path):
+    """Every element of a one-line array arrives once, however many tasks share the line."""
+    months = [(f"{m:02d}/{y}", y * 100 + m) for y in range(1000, 1400) for m in range(1, 13)]
+    pairs = [[f"0x{i:040x}", f"0x{i * 7:040x}"] for i in range(3000)]
+    saved = {
+        "pair": json.dumps([[label, n] for label, n in months]),
+        "joined": json.dumps([f"{label},{n}" for label, n in months]),
+        "keyed": json.dumps([[keys, i * 1.5e20] for i, keys in enumerate(pairs)], separators=(",", ":")),
+    }
+    by_month = {(f"{label[3:]}-{label[:2]}", None): float(n) for label, n in months}
+    expected = {"pair": by_month, "joined": by_month, "keyed": {tuple(k): i * 1.5e20 for i, k in enumerate(pairs)}}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for shape, text in saved.items():
+            (tmp_path / shape).write_text(text)
+            found = import_json_array(spark, str(tmp_path / shape), shape)
+            rows = found.select("key1", "key2", "number", F.spark_partition_id().alias("task")).collect()
+            assert len(rows) == len(expected[shape])
+            assert {(r.key1, r.key2): r.number for r in rows} == expected[shape]
+            assert len({r.task for r in rows}) > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_saved_array_without_spaces_or_finite_numbers(spark, tmp_path):
+    (tmp_path / "a").write_text('[["01/2018",Infinity],["02/2018",2.5]]')
+    found = {r.key1: r.number for r in import_json_array(spark, str(tmp_path / "a"), "pair").collect()}
+    assert found == {"2018-01": float("inf"), "2018-02": 2.5}
+    (tmp_path / "b").write_text("[]")
+    assert all(import_json_array(spark, str(tmp_path / "b"), shape).isEmpty() for shape in ("pair", "joined", "keyed"))

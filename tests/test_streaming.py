@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ledgerscope import jobs
 from ledgerscope.operators.validity import valid_for
 from ledgerscope.plans import blocks as block_plans
+from ledgerscope.plans.quality import latest_inclusions
+from ledgerscope.sinks.keyed_table import live_files, upsert
+from ledgerscope.sources.tables import TRANSACTION_COLUMNS
 from ledgerscope.streaming import queries as q
 from tests.conftest import assert_same_rows, data_dir
 
@@ -91,6 +94,35 @@ def test_ingest_equals_deduplicated_table(spark, restarted):
     assert_same_rows(q.ingested_table(spark, restarted.table).collect(), expected)
 
 
+def test_ingest_stores_one_row_per_hash_after_every_batch(spark, tmp_path):
+    """Only files with changed hashes are written anew, and a batch that runs twice changes nothing."""
+    table, hashes = str(tmp_path / "t"), [f"0x{i:064x}" for i in range(6)]
+
+    def batch(*rows):
+        full = [tuple({"hash": h, "block_number": n}.get(c) for c in TRANSACTION_COLUMNS) for h, n in rows]
+        return spark.createDataFrame(full, q.TX_SCHEMA)
+
+    def stored():
+        files = live_files(spark, table)
+        rows = spark.read.parquet(*[f"{table}/data/{f}" for f in files]).select("hash", "block_number").collect()
+        assert len(rows) == len({r.hash for r in rows})
+        return set(files), {hashes.index(r.hash): r.block_number for r in rows}
+
+    def merge(rows, number):
+        upsert(rows, number, table, "hash", latest_inclusions)
+
+    merge(batch((hashes[0], "1"), (hashes[1], "1"), (hashes[1], "2")), 0)
+    merge(batch((hashes[2], "1"), (hashes[3], "1")), 1)
+    before, rows = stored()
+    assert rows == {0: "1", 1: "2", 2: "1", 3: "1"}
+    merge(batch((hashes[0], "9"), (hashes[1], "1"), (hashes[4], "1")), 2)
+    after, rows = stored()
+    assert rows == {0: "9", 1: "2", 2: "1", 3: "1", 4: "1"}
+    assert {f for f in before if f.startswith("1-")} < after and not any(f.startswith("0-") for f in after)
+    merge(batch((hashes[5], "7")), 2)  # the same batch again
+    assert stored() == (after, rows)
+
+
 def test_miner_block_counts(spark, restarted):
     blocks = restarted.run(q.start_miner_block_counts, halves(table(spark, "blocks")), q.BLOCK_SCHEMA)
     expected = block_plans.distinct_blocks(blocks).groupBy("miner").count().collect()
