@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ledgerscope.session import checkpoint_root
 
@@ -44,3 +45,8 @@ def kept(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4()}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def widened(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` with further fields, written as in SQL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])

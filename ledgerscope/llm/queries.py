@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm import (
     byte_bpe,
     decontamination,
+    fill_in_middle,
     language,
     near_duplicates,
     personal_data,
@@ -133,6 +134,16 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.to_fill_in_middle(read_table(spark, root, "documents"))
+    back = fill_in_middle.from_fill_in_middle(made)
+    return back.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ROW_ID for every row, written once so that each later reading finds the same numbers."""
     return kept(docs.withColumn(ROW_ID, F.monotonically_increasing_id()))
