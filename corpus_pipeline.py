@@ -53,8 +53,10 @@ def secrets_redacted(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every remaining document: (doc_id, ids)."""
-    return byte_bpe.encode(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    """Token ids of every remaining document, and a digest of what they decode to: (doc_id, ids, decoded_sha256)."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -62,7 +64,7 @@ STAGES = [
     ("MinHash near-dedup", one_of_each),
     ("benchmark decontamination", no_benchmark_leaks),
     ("secret scans", secrets_redacted),
-    ("byte-level BPE encoding", token_ids),
+    ("byte-level BPE encoding and decoding", token_ids),
 ]
 
 

@@ -2,7 +2,8 @@
 
 Every run of three words that a document shares with a test item makes the
 passage around it a candidate; a Smith-Waterman alignment of the item with
-that passage then scores the copy.
+that passage then scores the copy.  Passages that share the rarest runs are
+aligned first, and later ones only where they could score higher.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ def words(text: str | None) -> np.ndarray:
     return word_hashes(text_bytes((text or "").lower()), NO_WORD)
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> float:
-    """Best local alignment of two word sequences, as a share of the item's score against itself."""
-    if not len(item) or MATCH * np.isin(item, passage).sum() < THRESHOLD * MATCH * len(item):
-        return 0.0  # too few common words for any alignment to reach the threshold
+def align(item: np.ndarray, passage: np.ndarray, least: float = THRESHOLD) -> float:
+    """Best local alignment of two word sequences, as a share of the item's score against itself; 0 if under ``least``."""
+    if not len(item) or np.isin(item, passage).sum() < least * len(item):
+        return 0.0  # too few common words for any alignment to score that much
     steps = np.arange(len(passage) + 1) * GAP
     row, best = np.zeros(len(passage) + 1, dtype=np.int64), 0
     for word in item:
@@ -84,14 +85,16 @@ def _score(candidates: DataFrame) -> DataFrame:
         for part in text_slices(batches, "text"):
             rows, items, scores = [], [], []
             for i, text in enumerate(part.column("text").to_pylist()):
-                own = words(text)
-                for t in part.column("tries")[i].as_py():
+                own, best = words(text), {}
+                for t in part.column("tries")[i].as_py():  # passages with the rarest seeds first
                     item = words(t["item_text"])
-                    score = align(item, own[max(0, t["low"] - MARGIN) : t["high"] + len(item) + MARGIN])
-                    if score >= THRESHOLD:
-                        rows.append(i)
-                        items.append(t["item"])
-                        scores.append(score)
+                    least = max(THRESHOLD, best.get(t["item"], 0.0))
+                    score = align(item, own[max(0, t["low"] - MARGIN) : t["high"] + len(item) + MARGIN], least)
+                    if score >= least:
+                        best[t["item"]] = score
+                rows += [i] * len(best)
+                items += best.keys()
+                scores += best.values()
             keys = part.column("key").take(pa.array(rows, pa.int64()))
             item_column = pa.array(items, part.schema.field("tries").type.value_type.field("item").type)
             yield pa.RecordBatch.from_arrays([keys, item_column, pa.array(scores, pa.float64())], names=["key", "item", "score"])
@@ -104,7 +107,9 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold a copy of a benchmark item: (key, item, score), one row per pair.
 
-    ``score`` is the alignment's share of a perfect copy.  Items of fewer than
+    ``score`` is the alignment's share of a perfect copy.  A copy that keeps no
+    three words in a row, such as one with every third word replaced, has no
+    seed and is not found.  Items of fewer than
     three words have no seed and are never found.  Null texts and rows with a
     null key match nothing; repeated rows give one result.  Other columns of
     both tables do not matter.
@@ -119,10 +124,13 @@ def find_leaks(
 
     # matches of one copy lie on nearly one diagonal, so they make one candidate
     start = F.col("at") - F.col("item_at")
+    planted = planted.join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("uses")), "seed")
     places = hits.join(planted, "seed").groupBy("key", "item", F.floor(start / MARGIN).alias("place"))
-    places = places.agg(F.min(start).alias("low"), F.max(start).alias("high"))
+    places = places.agg(F.min("uses").alias("uses"), F.min(start).alias("low"), F.max(start).alias("high"))
     texts_of = items.groupBy(F.col("key").alias("item")).agg(F.min("text").alias("item_text"))
-    tries = places.join(texts_of, "item").groupBy("key").agg(F.collect_list(F.struct("item", "item_text", "low", "high")).alias("tries"))
-    found = _score(texts.join(kept(tries), "key"))
+    one = F.struct("uses", "item", "item_text", "low", "high")
+    tries = kept(places.join(texts_of, "item").groupBy("key").agg(F.sort_array(F.collect_list(one)).alias("tries")))
+    # texts without a candidate are left out before any of them moves
+    found = _score(texts.join(tries.select("key"), "key", "left_semi").join(tries, "key"))
     found = found.groupBy("key", "item").agg(F.max("score").alias("score"))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "score")

@@ -20,11 +20,13 @@ from ledgerscope.llm.batches import kept, lists, text_slices
 from ledgerscope.llm.hashing import LOWER, text_bytes
 from ledgerscope.operators.skew import salted_join
 
-LANGUAGES = ("de", "en", "es", "fr")
+# Each language's two-letter code and its three-letter ones.
+CODES = {"de": ("de", "deu", "ger"), "en": ("en", "eng"), "es": ("es", "spa"), "fr": ("fr", "fra", "fre")}
+LANGUAGES = tuple(CODES)
 OTHER = "other"
 CLASSES = (*LANGUAGES, OTHER)
 # Language codes that name no language.
-UNSTATED = "und|unk|mul|mis|zxx"
+UNSTATED = ("und", "unk", "mul", "mis", "zxx")
 # Labelled documents per language that the text model is fitted on, about, at most.
 TRAINING_ROWS = 1_000
 BUCKETS = 1 << 14
@@ -52,9 +54,9 @@ def triples(text: str | None) -> np.ndarray:
 
 def _stated(code: Column) -> Column:
     """The class that a language code names; null if it names none."""
-    code = F.lower(code)
-    listed = F.substring(code, 1, 2)
-    return F.when(listed.isin(*LANGUAGES), listed).when(code.rlike(rf"^(?!{UNSTATED})[a-z]{{2,3}}([-_]|$)"), OTHER)
+    main = F.regexp_extract(F.lower(code), "^([a-z]{2,3})([-_]|$)", 1)  # without script and region
+    listed = F.coalesce(*[F.when(main.isin(*codes), F.lit(name)) for name, codes in CODES.items()])
+    return F.coalesce(listed, F.when(~main.isin("", *UNSTATED), F.lit(OTHER)))
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> np.ndarray:
@@ -143,7 +145,8 @@ def identify_language(
     A document in none of LANGUAGES has the language ``other`` and is rejected.
     ``declared``, ``host`` and ``suffix`` name columns with the language the
     page states, its host and its address's last label; each may be absent,
-    null or unknown and then says nothing.  A null text or one without letters
+    null or unknown and then says nothing.  Without a ``suffix`` column the
+    host's last label serves.  A null text or one without letters
     has no language and is rejected.  Null keys, repeated rows and other
     columns of ``docs`` do not matter.
     """
@@ -156,7 +159,7 @@ def identify_language(
         docs[key].alias("key"),
         docs[text].alias("text"),
         _stated(column(declared)).alias("declared"),
-        column(suffix).alias("suffix"),
+        (column(suffix) if suffix else F.regexp_extract(column(host), r"\.([a-z]+)\.?$", 1)).alias("suffix"),
         column(host).alias("host"),
     )
     scored = _text_evidence(source, model)

@@ -95,8 +95,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     held_out = rows.where(F.col("part") < HELD_OUT_SHARE)
     if held_out.select("label").distinct().count() == 2:
         # Platt scaling: the margin's own logistic regression on rows the weights have not seen
-        margin = F.get(vector_to_array("rawPrediction"), F.lit(1))
-        scaled = fit.transform(held_out).select("label", array_to_vector(F.array(margin)).alias("features"))
+        # The weights are applied by hand: a fitted model drags its session along to the executors.
+        each = F.zip_with(vector_to_array("features"), F.lit(weights.tolist()), lambda x, w: x * w)
+        margin = F.aggregate(each, F.lit(float(intercept)), lambda a, x: a + x)
+        scaled = held_out.select("label", array_to_vector(F.array(margin)).alias("features"))
         scale = LogisticRegression(regParam=1e-3).fit(scaled)
         slope = max(scale.coefficients[0], 1e-3)
         weights, intercept = weights * slope, intercept * slope + scale.intercept

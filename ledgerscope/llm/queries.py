@@ -7,8 +7,10 @@ lists), so that runs can be compared without storing the outputs themselves.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import (
@@ -25,6 +27,7 @@ from ledgerscope.llm import (
     token_counts,
 )
 from ledgerscope.llm.batches import kept
+from ledgerscope.session import checkpoint_root
 from ledgerscope.sources.tables import read_table
 
 SHARDS = 16
@@ -96,10 +99,15 @@ def _count(spans: Column, name: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s[name] == kind)).cast("bigint").alias(f"n_{kind}")
 
 
-def secret_findings(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document, each distinct text scanned once."""
+def secret_findings(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once.
+
+    ``ledger`` is a folder that remembers scanned texts from run to run; without
+    one the run starts a ledger of its own.
+    """
     docs = read_table(spark, root, "documents")
-    found = secrets.find_secrets(docs, secrets.scan(docs))
+    ledger = ledger or f"{checkpoint_root(spark)}/secret-ledgers/{uuid.uuid4()}"
+    found = secrets.find_secrets(docs, secrets.update_ledger(docs, ledger))
     base = ("assign", "access", "hex")
     return found.select(
         "doc_id",
@@ -145,8 +153,19 @@ def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ROW_ID for every row, written once so that each later reading finds the same numbers."""
-    return kept(docs.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    """``docs`` with a unique ROW_ID for every row that is the same whenever the rows are read.
+
+    Rows of Parquet files are named by their file's number and their place in
+    it.  Other rows have no lasting place, so they are written once.
+    """
+    try:
+        places = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return kept(docs.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    files = places.select("_file").distinct()  # one row per file, so one task can rank them
+    files = kept(files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_number")))
+    number = F.shiftleft(F.col("_number").cast("bigint"), 40) + F.col("_place")
+    return places.join(files, "_file").select(*[places[c] for c in docs.columns], number.alias(ROW_ID))
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:

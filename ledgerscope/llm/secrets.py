@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,6 +109,23 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule
     )
 
 
+def update_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """Scan what the ledger at ``path`` has not seen yet, append that, and return the whole ledger.
+
+    Texts that were scanned by all present rules in an earlier run cost a hash
+    and a look-up.  The folder is created by the first run.
+    """
+    spark = docs.sparkSession
+    try:
+        known = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    scan(docs, known, rules, text).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
 def find_secrets(docs: DataFrame, ledger: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Join a ledger's findings back to all documents: (key, findings), one row per input row.
 

@@ -8,12 +8,15 @@ Documents without links then fill the shards to exactly equal counts.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import kept
 
-MAX_ROUNDS = 8
+# Rounds until documents have settled; a run that needs more says so.
+MAX_ROUNDS = 60
 # While documents move, a shard may hold this share above its quota, not
 # counting those that want to leave it.  Their final number is exact.
 SLACK = 1.05
@@ -69,7 +72,7 @@ def equal_text_links(facts: DataFrame, quotas: list[int]) -> tuple[DataFrame, Da
 
 
 def _propagate(links: DataFrame, quotas: list[int], starts: DataFrame | None = None) -> DataFrame:
-    """(node, shard) of every linked node after at most MAX_ROUNDS rounds; ``starts`` (node, start) places some at first."""
+    """(node, shard) of every linked node once no more move; ``starts`` (node, start) places some at first."""
     both = kept(links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     # Two linked nodes must not swap places for ever: nodes take turns, by the side on which most neighbours lie.
     turns = both.groupBy("u").agg((F.sum(F.signum(F.col("u") - F.col("v"))) > 0).cast("int").alias("turn"))
@@ -103,6 +106,8 @@ def _propagate(links: DataFrame, quotas: list[int], starts: DataFrame | None = N
         if idle == 0:
             moved = labels.join(moves, "node", "left")
             labels = kept(moved.select("node", "turn", F.coalesce("to", "shard").alias("shard")))
+    else:
+        warnings.warn(f"documents still moved between shards after {MAX_ROUNDS} rounds; more links are cut than need be")
     return labels.select("node", "shard")
 
 
