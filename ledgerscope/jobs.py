@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.imports import delivery_report, load_deliveries
 from ledgerscope.plans import exports as export_plans
-from ledgerscope.plans import activity, approx, blocks, contracts, gas, graph, models, quality, rankings, scams, trends, wash
+from ledgerscope.plans import activity, approx, blocks, contracts, flows, gas, graph, models, quality, rankings, scams, trends, wash
 from ledgerscope.sinks.registry_csv import write_registry_csv
 from ledgerscope.sinks.reports import read_report_csv, write_report_csv
 from ledgerscope.sinks.results import new_run_folder, save_and_load, save_json
@@ -165,6 +166,11 @@ def gas_price_by_block_fullness(spark: SparkSession, input_root: str) -> DataFra
     return gas.gas_price_by_block_fullness(read_transactions(spark, input_root), read_blocks(spark, input_root))
 
 
+def monthly_gas_used_and_given(spark: SparkSession, input_root: str) -> DataFrame:
+    """Mean gas used per transaction and mean gas limit given, per UTC month."""
+    return gas.monthly_gas_used_and_given(read_transactions(spark, input_root), read_blocks(spark, input_root))
+
+
 def hourly_gas_price_profile(spark: SparkSession, input_root: str) -> DataFrame:
     """Mean gas price by UTC hour of day."""
     return gas.hourly_gas_price_profile(read_transactions(spark, input_root))
@@ -257,6 +263,12 @@ def monthly_wash_adjusted_volume(spark: SparkSession, input_root: str) -> DataFr
     return wash.monthly_wash_adjusted_volume(read_transactions(spark, input_root))
 
 
+def monthly_value_flow_by_role(spark: SparkSession, input_root: str) -> DataFrame:
+    """Transactions and value per UTC month between accounts, contracts, miners and reported scams."""
+    tables = (read(spark, input_root) for read in (read_transactions, read_contracts, read_blocks, read_scam_reports))
+    return flows.monthly_value_flow_by_role(*tables)
+
+
 def wash_trade_cycles(spark: SparkSession, input_root: str) -> DataFrame:
     """Three-address transfer cycles completed within a day."""
     return wash.wash_trade_cycles(read_transactions(spark, input_root))
@@ -295,6 +307,11 @@ def monthly_average_block_size(spark: SparkSession, input_root: str) -> DataFram
     return blocks.monthly_average_block_size(read_blocks(spark, input_root))
 
 
+def block_chain_segments(spark: SparkSession, input_root: str) -> DataFrame:
+    """Stretches of blocks held together by parent links."""
+    return blocks.block_chain_segments(read_blocks(spark, input_root))
+
+
 def block_transaction_count_check(spark: SparkSession, input_root: str) -> DataFrame:
     """Blocks whose declared transaction count differs from the export."""
     return blocks.block_transaction_count_check(read_blocks(spark, input_root), read_transactions(spark, input_root))
@@ -422,6 +439,11 @@ def scam_campaign_totals(spark: SparkSession, input_root: str) -> DataFrame:
     return scams.campaign_totals(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
 
 
+def scam_suspects_by_shared_payers(spark: SparkSession, input_root: str) -> DataFrame:
+    """Unreported addresses whose payers also pay reported scams."""
+    return flows.scam_suspects_by_shared_payers(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
+
+
 def scam_category_totals(spark: SparkSession, input_root: str) -> DataFrame:
     """Total value and credited payments per scam category."""
     return scams.scam_category_totals(read_transactions(spark, input_root), read_scam_reports(spark, input_root))
@@ -529,6 +551,13 @@ def analyses_from_exports(spark: SparkSession, exports_root: str, output_root: s
     return reduce(DataFrame.unionByName, saved).orderBy("analysis", "month", "rank")
 
 
+def ledger_tables_from_exports(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Raw export lines loaded into typed tables split by month; returns the count of lines by outcome and month."""
+    folder = new_run_folder(spark, "ledger_tables_from_exports", output_root)
+    load_deliveries(read_export_lines(spark, input_root), folder)
+    return delivery_report(spark, folder)
+
+
 # ---------------------------------------------------------------- scam registry files
 
 

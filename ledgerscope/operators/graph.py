@@ -94,46 +94,44 @@ def pagerank(
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     if isolated is not None:
         nodes = nodes.unionByName(isolated.select("node"))
-    nodes = nodes.distinct()
-    out_deg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    nodes = cut_lineage(nodes.distinct())
+    n = nodes.count()
+    if n == 0:
+        return spark.createDataFrame([], "node string, rank double")
     # The links stay where they are, a busy sender's dealt over several tasks;
     # a step moves only the rank vector and the per-destination partial sums.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = cut_lineage(
-        nodes.join(out_deg, "node", "left")
-        .select("node", F.coalesce("out", F.lit(0)).alias("out"))
-        .repartition(parts, "node")
-    )
-    n = base.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, rank double")
-    weights = cut_lineage(
-        links.join(base.withColumnRenamed("node", "src"), "src")
-        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("out")).alias("w"), share_of("dst").alias("share"))
-        .repartition(parts, "node", "share")
-    )
+    senders = cut_lineage(links.groupBy(F.col("src").alias("node")).agg((F.lit(1.0) / F.count(F.lit(1))).alias("w")).repartition(parts, "node"))
+    weights = salted_join(links.withColumnRenamed("src", "node"), senders, "node", "dst").withColumn("share", share_of("dst"))
+    weights = cut_lineage(weights.repartition(parts, "node", "share"))
+    # ranks of addresses that send nothing feed no other, so they are computed once at the end
+    inner = salted_join(weights, senders.select(F.col("node").alias("dst")), "dst", "node", "left_semi")
+    inner = cut_lineage(inner.repartition(parts, "node", "share"))
     teleport = F.lit((1.0 - damping) / n)
-    x = cut_lineage(base.select("node", teleport.alias("x")))
-    done = 0
-    while done < max_iter:
+
+    def step(x: DataFrame, over: DataFrame, to: DataFrame) -> DataFrame:
+        inflow = (
+            over.join(x.select("node", "x", every_share().alias("share")), ["node", "share"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
+        )
+        return to.select("node").join(inflow, "node", "left").select(
+            "node", (teleport + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+        )
+
+    x = cut_lineage(senders.select("node", teleport.alias("x")))
+    for _ in range(-(-max_iter // steps_per_round)):
         for _ in range(steps_per_round):
-            inflow = (
-                weights.join(x.select("node", "x", every_share().alias("share")), ["node", "share"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
-            )
             last = x.select("node", F.col("x").alias("prev"))
-            x = base.select("node").join(inflow, "node", "left").select(
-                "node", (teleport + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
-            )
-            done += 1
+            x = step(x, inner, senders)
         x = cut_lineage(x.join(last, "node"))
-        delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0]
+        delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
         x = x.select("node", "x")
         if delta < tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
+    x = cut_lineage(step(x, weights, nodes))
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 

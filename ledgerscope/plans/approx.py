@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.time import utc_month
 from ledgerscope.operators.lookups import distinct_addresses
-from ledgerscope.operators.ranking import top_k
-from ledgerscope.operators.sketches import misra_gries
 from ledgerscope.operators.validity import valid, valid_for
 
 
@@ -25,33 +23,29 @@ def monthly_active_senders_approx(tx: DataFrame, rsd: float = 0.01) -> DataFrame
 def monthly_gas_price_quantiles_approx(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile gas price per UTC month.
 
-    ``percentile_approx`` returns observed values whose rank is within
-    n / accuracy of the exact position.
+    ``percentile_approx`` gives observed values whose rank is within
+    n / accuracy of the exact position, but as doubles.  The smallest price of
+    the month that rounds to the same double is reported, so it is a real one.
     """
-    rows = valid_for(tx, "gas_price")
-    q = F.percentile_approx("gas_price", [0.5, 0.9, 0.99], accuracy)
-    return (
-        rows.groupBy(utc_month("block_timestamp").alias("month"))
-        .agg(q.alias("q"))
-        .select(
-            "month",
-            F.col("q")[0].cast("decimal(38,0)").alias("p50"),
-            F.col("q")[1].cast("decimal(38,0)").alias("p90"),
-            F.col("q")[2].cast("decimal(38,0)").alias("p99"),
-        )
-        .orderBy("month")
-    )
+    rows = valid_for(tx, "gas_price").select(utc_month("block_timestamp").alias("month"), "gas_price")
+    rounded = F.percentile_approx(F.col("gas_price").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    found = rows.groupBy("month").agg(rounded.alias("q"))  # one row per month
+    named = {name: F.min(F.when(F.col("gas_price").cast("double") == F.get("q", F.lit(i)), F.col("gas_price"))).alias(name)
+             for i, name in enumerate(("p50", "p90", "p99"))}
+    return rows.join(F.broadcast(found), "month").groupBy("month").agg(*named.values()).orderBy("month")
 
 
-def top_senders_heavy_hitters_approx(tx: DataFrame, k: int = 10, capacity: int = 2_000) -> DataFrame:
-    """The ``k`` most frequent senders from a merged Misra-Gries summary.
+def top_senders_heavy_hitters_approx(tx: DataFrame, k: int = 10, capacity: int = 20_000) -> DataFrame:
+    """The ``k`` most frequent senders, from a summary that tracks at most ``capacity`` of them.
 
-    With ``capacity`` counters every estimate undercounts by at most
-    N / (capacity + 1); 2,000 counters keep that below 0.05% of N.
+    Estimates are off by no more than 3.5 / ``capacity`` of all rows.
     """
     rows = valid(tx, ["block_number"]).where(F.col("from_address").isNotNull())
-    summary = misra_gries(rows, "from_address", capacity).withColumnRenamed("item", "from_address")
-    return top_k(summary, "est_count", ["from_address"], k)
+    # this aggregate has no Python function yet
+    top = rows.agg(F.expr(f"approx_top_k(from_address, {int(k)}, {int(capacity)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("from_address"), F.col("count").alias("est_count")).orderBy(
+        F.col("est_count").desc(), "from_address"
+    )
 
 
 def distinct_counterparties_per_contract_approx(tx: DataFrame, contracts: DataFrame, log2_cells: int = 14) -> DataFrame:

@@ -78,6 +78,11 @@ def read_export_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return judged.select("outcome", *[value.alias(c) for c, value in values.items()])
 
 
+def export_fields(rows: DataFrame, kind: str, *more: str) -> DataFrame:
+    """The columns ``more`` and one text column per field of split lines; empty fields become NULL."""
+    return rows.select(*more, *[_field(i).alias(c) for i, c in enumerate(KIND_COLUMNS[kind])])
+
+
 def read_export_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The loaded lines of one export's CSV files, every field as text, as the analyses take it."""
     return read_export_rows(spark, path, kind).where(F.col("outcome") == LOADED).drop("outcome")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.functions.text import is_hash
 from ledgerscope.functions.time import utc_instant, utc_month
-from ledgerscope.operators.ranking import exact_mean
+from ledgerscope.operators.ranking import exact_mean, parts_as_double, sum_in_parts
 from ledgerscope.operators.validity import valid_for
 from ledgerscope.plans.quality import latest_inclusions
 from ledgerscope.plans.scams import flatten_registry
@@ -76,23 +76,24 @@ def monthly_transaction_counts_table(spark: SparkSession, table: str) -> DataFra
 
 # ---------------------------------------------------------------- hourly gas price windows
 
-HOURLY_GAS_SCHEMA = "window_start timestamp, tx_count bigint, gas_price_sum decimal(38,0)"
+HOURLY_GAS_SCHEMA = "window_start timestamp, tx_count bigint, gas_price_high decimal(38,0), gas_price_low decimal(38,0)"
 
 
 def start_hourly_gas_price(tx_stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Hourly windows of valid rows with count and exact gas price sum, kept open for late rows."""
     rows = valid_for(tx_stream, "gas_price").withColumn("block_time", utc_instant("block_timestamp"))
     windows = rows.groupBy(F.window("block_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("gas_price").cast("decimal(38,0)").alias("gas_price_sum")
+        F.count(F.lit(1)).alias("tx_count"), *sum_in_parts("gas_price", "gas_price")
     )
-    out = windows.select(F.col("w.start").alias("window_start"), "tx_count", "gas_price_sum")
+    sums = [F.col(f"gas_price_{part}").cast("decimal(38,0)").alias(f"gas_price_{part}") for part in ("high", "low")]
+    out = windows.select(F.col("w.start").alias("window_start"), "tx_count", *sums)
     return _start(out, checkpoint, "update", trigger_once, foreach_batch=segment_writer(table))
 
 
 def hourly_gas_price_table(spark: SparkSession, table: str) -> DataFrame:
     latest = latest_by_key(spark, table, ["window_start"], HOURLY_GAS_SCHEMA)
     return latest.select(
-        "window_start", "tx_count", exact_mean("gas_price_sum", "tx_count").alias("avg_gas_price")
+        "window_start", "tx_count", exact_mean(parts_as_double("gas_price"), "tx_count").alias("avg_gas_price")
     ).orderBy("window_start")
 
 
