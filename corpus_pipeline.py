@@ -54,8 +54,7 @@ def secrets_redacted(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every remaining document, and a digest of what they decode to: (doc_id, ids, decoded_sha256)."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode(docs, vocabulary("byte_bpe_50k.tiktoken"), decoded=True)
     return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,28 @@ from ledgerscope.session import checkpoint_root
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about ``most`` bytes of ``column``, or one row if that is longer."""
+def _slices(batches: Iterable[pa.RecordBatch], size: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the sizes of each slice's rows add up to about ``most``, or one row if that is larger."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(size(batch), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices that hold about ``most`` bytes of the text ``column``, or one row if that is longer."""
+    return _slices(batches, lambda b: pc.binary_length(b.column(column)), most)
+
+
+def list_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES // 8) -> Iterator[pa.RecordBatch]:
+    """Slices that hold about ``most`` items in the lists of ``column``, or one row if that is longer."""
+    return _slices(batches, lambda b: pc.list_value_length(b.column(column)), most)
+
+
 def lists(parts: list[bytes], dtype: np.dtype, arrow_type: pa.DataType) -> pa.Array:
     """A list column from each row's packed values."""
     values = np.frombuffer(b"".join(parts), dtype=dtype)

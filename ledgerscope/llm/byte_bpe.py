@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerscope.llm.batches import lists, text_slices
+from ledgerscope.llm.batches import list_slices, lists, text_slices, widened
 
 # The split pattern published with the vocabulary: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LOOSE_SPACE = re.compile(r"\s | \s| $")
 
 # Pieces remembered by a worker before it starts afresh; bounds its memory.
-MEMORY_PIECES = 200_000
+MEMORY_PIECES = 100_000
+# Text encoded at a time, about; ids and decoded bytes take several times as much.
+ENCODED_BYTES = 2 << 20
 # Longer pieces are encoded each time, as they hardly ever repeat.
 MEMORY_CHARS = 64
 
@@ -68,11 +70,11 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces it has met."""
 
     def __init__(self, description: str):
-        self.model = Tokenizer.from_str(description).model
+        tokenizer = Tokenizer.from_str(description)
+        self.model = tokenizer.model
         letter = byte_characters()
         byte_of = {c: b for b, c in letter.items()}
-        vocabulary = json.loads(description)["model"]["vocab"]
-        self.token_bytes = {i: bytes(byte_of[c] for c in t) for t, i in vocabulary.items()}
+        self.token_bytes = {i: bytes(map(byte_of.__getitem__, t)) for t, i in tokenizer.get_vocab().items()}
         self.letters = {b: c for b, c in letter.items() if chr(b) != c}
         self.split = regex.compile(SPLIT_PATTERN)
         self.memory: dict[str, bytes] = {}
@@ -123,10 +125,6 @@ class PieceEncoder:
         starts = np.concatenate([[0], ends[:-1]])
         return character[starts].astype(np.int32).tobytes(), (character[ends - 1] + 1).astype(np.int32).tobytes()
 
-    def decode(self, ids: list[int] | np.ndarray) -> bytes:
-        """The exact bytes of a sequence of ids."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def worker_encoder(description: str) -> PieceEncoder:
@@ -134,32 +132,52 @@ def worker_encoder(description: str) -> PieceEncoder:
     return PieceEncoder(description)
 
 
-def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", offsets: bool = False) -> DataFrame:
+def token_text(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    """The exact bytes of a sequence of ids."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode(
+    docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", offsets: bool = False, decoded: bool = False
+) -> DataFrame:
     """Token ids of every whole text, without special tokens: (key, ids), one row per input row.
 
     With ``offsets``, ``starts`` and ``ends`` give each token's characters;
-    the tokens of a character that is split between them all name it.  A null
-    or empty text has an empty list; null keys, repeated rows and other
-    columns of ``docs`` do not matter.
+    the tokens of a character that is split between them all name it.  With
+    ``decoded``, the ids are decoded again at once, to check them without
+    another pass: ``decoded`` holds their exact bytes.  A null or empty text
+    has an empty list; null keys, repeated rows and other columns of ``docs``
+    do not matter.
     """
     description = tokenizer_json(rank_file)
-    names = ["ids", *(["starts", "ends"] if offsets else [])]
+    more = {"starts": "array<int>", "ends": "array<int>"} if offsets else {}
+    names = ["ids", *more, *(["decoded"] if decoded else [])]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(description)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", ENCODED_BYTES):
             texts = part.column("text").to_pylist()
             columns = [[encoder.encode(t) for t in texts]]
             if offsets:
                 columns += zip(*map(encoder.characters, texts, columns[0]))
-            columns = [lists(c, np.int32, pa.int32()) for c in columns]
-            yield pa.RecordBatch.from_arrays([part.column("key"), *columns], names=["key", *names])
+            made = [lists(c, np.int32, pa.int32()) for c in columns]
+            if decoded:
+                made.append(pa.array([token_text(encoder.token_bytes, np.frombuffer(p, dtype=np.int32)) for p in columns[0]], pa.binary()))
+            yield pa.RecordBatch.from_arrays([part.column("key"), *made], names=["key", *names])
 
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    schema = f"key {source.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} array<int>" for n in names)
+    types = {"ids": "array<int>", **more} | ({"decoded": "binary"} if decoded else {})
+    schema = f"key {source.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} {t}" for n, t in types.items())
     return source.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
+@lru_cache(maxsize=2)
+def worker_tokens(description: str) -> dict[int, bytes]:
+    """The bytes of every token, once per vocabulary and Python worker; decoding needs nothing else."""
+    byte_of = {c: b for b, c in byte_characters().items()}
+    return {i: bytes(map(byte_of.__getitem__, t)) for t, i in json.loads(description)["vocab"].items()}
+
+
 def decode(encoded: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded`` (the exact bytes) and ``decoded_text`` to rows of token ids.
 
@@ -167,20 +185,17 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     U+FFFD.  A null list of ids decodes to null.  Columns of ``encoded`` named
     like the added ones are replaced.
     """
-    description = tokenizer_json(rank_file)
+    vocabulary = json.dumps({"vocab": json.loads(tokenizer_json(rank_file))["model"]["vocab"]})
     rest = encoded.drop("decoded", "decoded_text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(description)
-        for part in batches:
-            raw = []
-            for row in part.column(ids):
-                raw.append(None if not row.is_valid else encoder.decode(row.values.to_numpy(zero_copy_only=False).tolist()))
+        tokens = worker_tokens(vocabulary)
+        for part in list_slices(batches, ids):
+            raw = [token_text(tokens, row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None for row in part.column(ids)]
             shown = [None if r is None else r.decode("utf-8", "replace") for r in raw]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(raw, pa.binary()), pa.array(shown, pa.string())],
                 names=[*part.schema.names, "decoded", "decoded_text"],
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return rest.mapInArrow(run, f"{schema}, decoded binary, decoded_text string")
+    return rest.mapInArrow(run, widened(rest, "decoded binary, decoded_text string"))

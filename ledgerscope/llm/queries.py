@@ -48,8 +48,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, root, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"), decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

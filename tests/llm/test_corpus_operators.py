@@ -67,10 +67,12 @@ def test_byte_bpe_equals_the_rank_encoder_and_decodes(docs, texts):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = by_id(byte_bpe.decode(byte_bpe.encode(docs, path, offsets=True), path))
+    at_once = by_id(byte_bpe.encode(docs, path, decoded=True))
     for i, text in enumerate(texts):
         text = text or ""
         assert found[i].ids == plain.encode_ordinary(text)
         assert bytes(found[i].decoded) == text.encode() and found[i].decoded_text == text
+        assert (at_once[i].ids, bytes(at_once[i].decoded)) == (found[i].ids, text.encode())
         _, starts = plain.decode_with_offsets(found[i].ids)
         assert [text[s:e] != "" for s, e in zip(found[i].starts, found[i].ends)] == [True] * len(starts)
 
