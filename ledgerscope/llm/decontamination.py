@@ -124,7 +124,7 @@ def find_leaks(
 
     # matches of one copy lie on nearly one diagonal, so they make one candidate
     start = F.col("at") - F.col("item_at")
-    planted = planted.join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("uses")), "seed")
+    planted = kept(planted.join(hits.groupBy("seed").agg(F.count(F.lit(1)).alias("uses")), "seed"))
     places = hits.join(planted, "seed").groupBy("key", "item", F.floor(start / MARGIN).alias("place"))
     places = places.agg(F.min("uses").alias("uses"), F.min(start).alias("low"), F.max(start).alias("high"))
     texts_of = items.groupBy(F.col("key").alias("item")).agg(F.min("text").alias("item_text"))
