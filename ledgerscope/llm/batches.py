@@ -17,7 +17,11 @@ SLICE_BYTES = 8 << 20
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the sizes of each slice's rows add up to about ``most``, or one row if that is larger."""
+    """Cut batches so that the sizes of each slice's rows add up to about ``most``, or one row if that is larger.
+
+    After each slice, Arrow gives its free memory back to the system; a worker
+    lives through many tasks and would otherwise keep the most it ever used.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -26,6 +30,7 @@ def _slices(batches: Iterable[pa.RecordBatch], size: Callable[[pa.RecordBatch],
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
