@@ -29,8 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A space after white space, before white space or at the end: there a piece may hold more than one space.
 LOOSE_SPACE = re.compile(r"\s | \s| $")
 
-# Pieces remembered by a worker before it starts afresh; bounds its memory.
-MEMORY_PIECES = 100_000
+# Pieces remembered by a worker before it starts afresh; bounds its memory, at about 80 MB.
+MEMORY_PIECES = 400_000
 # Text encoded at a time, about; ids and decoded bytes take several times as much.
 ENCODED_BYTES = 2 << 20
 # Longer pieces are encoded each time, as they hardly ever repeat.
