@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import byte_bpe, decontamination, language, near_duplicates, secrets
-from ledgerscope.llm.batches import kept
 from ledgerscope.llm.queries import ROW_ID, numbered_rows, vocabulary, without
 from ledgerscope.operators.skew import salted_join
+from ledgerscope.session import kept
 from ledgerscope.sources.tables import read_table
 
 

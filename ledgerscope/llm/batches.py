@@ -1,8 +1,7 @@
-"""Arrow batches of text, cut to a bounded size, and tables kept in the shared work folder."""
+"""Arrow batches of text, cut to a bounded size."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -11,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgerscope.session import checkpoint_root
-
 SLICE_BYTES = 8 << 20
 
 
@@ -50,18 +47,6 @@ def lists(parts: list[bytes], dtype: np.dtype, arrow_type: pa.DataType) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, type=arrow_type))
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    The files outlive lost executors, end the lineage, and give the planner
-    the table's true size, so it broadcasts the table only when that is small.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4()}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def widened(df: DataFrame, more: str) -> StructType:
     """The schema of ``df`` with further fields, written as in SQL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, text_slices
+from ledgerscope.llm.batches import text_slices
 from ledgerscope.llm.hashing import text_bytes, window_hashes, word_hashes
+from ledgerscope.session import kept
 
 SEED_WORDS = 3
 # Share of the best possible alignment score from which a passage counts as a copy.

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, widened
+from ledgerscope.llm.batches import widened
 from ledgerscope.operators.skew import salted_join
+from ledgerscope.session import kept
 
 # Components become integers of this many steps a unit.
 STEPS = 256

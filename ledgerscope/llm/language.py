@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, lists, text_slices
+from ledgerscope.llm.batches import lists, text_slices
 from ledgerscope.llm.hashing import LOWER, text_bytes
 from ledgerscope.operators.skew import salted_join
+from ledgerscope.session import kept
 
 # Each language's two-letter code and its three-letter ones.
 CODES = {"de": ("de", "deu", "ger"), "en": ("en", "eng"), "es": ("es", "spa"), "fr": ("fr", "fra", "fre")}

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, lists, text_slices
+from ledgerscope.llm.batches import lists, text_slices
 from ledgerscope.llm.hashing import LOWER, mix, text_bytes, window_hashes, word_hashes
 from ledgerscope.operators.graph import connected_components
 from ledgerscope.operators.skew import salted_join
+from ledgerscope.session import kept
 
 WINDOW_WORDS = 5
 # Linked if 100 * common windows >= SIMILARITY_PERCENT * windows of either.

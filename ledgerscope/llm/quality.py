@@ -16,8 +16,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, lists, text_slices
+from ledgerscope.llm.batches import lists, text_slices
 from ledgerscope.llm.hashing import mix, prefix_sums, span_hashes, text_bytes, window_hashes, word_bounds
+from ledgerscope.session import kept
 
 # Labelled documents that are used to fit and calibrate, at most.
 TRAINING_ROWS = 6_000

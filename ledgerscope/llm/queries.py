@@ -26,8 +26,7 @@ from ledgerscope.llm import (
     sharding,
     token_counts,
 )
-from ledgerscope.llm.batches import kept
-from ledgerscope.session import checkpoint_root
+from ledgerscope.session import checkpoint_root, kept
 from ledgerscope.sources.tables import read_table
 
 SHARDS = 16

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept, lists, text_slices
+from ledgerscope.llm.batches import lists, text_slices
 from ledgerscope.llm.hashing import mix, prefix_sums, span_hashes, text_bytes
+from ledgerscope.session import kept
 
 WINDOW = 100
 BLOCK = 32

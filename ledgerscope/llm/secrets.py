@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept
+from ledgerscope.session import kept
 
 
 @dataclass(frozen=True)

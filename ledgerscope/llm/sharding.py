@@ -13,7 +13,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.batches import kept
+from ledgerscope.session import kept
 
 # Rounds until documents have settled; a run that needs more says so.
 MAX_ROUNDS = 60

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.skew import every_share, salted_join, share_of
-from ledgerscope.session import checkpoint_root
+from ledgerscope.operators.skew import SALTS, salted_join
+from ledgerscope.session import checkpoint_root, kept
+
+# Links from which a sender's are dealt over several tasks.
+BUSY = 1000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -21,6 +24,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _numbered(links: DataFrame, alone: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Number the nodes of ``links`` (u, v): (node, id) of every node, and the links between their numbers.
+
+    Rounds then move numbers in place of long names.  ``alone`` adds nodes
+    (column ``node``).  Both ends of a link must be non-null.
+    """
+    nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node")))
+    if alone is not None:
+        nodes = nodes.unionByName(alone.select("node"))
+    names = kept(nodes.distinct().withColumn("id", F.monotonically_increasing_id()))
+    # a written table on one side lets adaptive execution split the links of a hub
+    for end in ("u", "v"):
+        links = links.join(names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end).drop(end)
+    return names, links.select(F.col("u_id").alias("u"), F.col("v_id").alias("v"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -75,7 +94,7 @@ def pagerank(
     tol: float = 1e-9,
     max_iter: int = 400,
     isolated: DataFrame | None = None,
-    steps_per_round: int = 10,
+    steps_per_round: int = 5,
 ) -> DataFrame:
     """PageRank over a directed, unweighted edge set (src, dst) with dangling mass spread evenly.
 
@@ -85,53 +104,52 @@ def pagerank(
     solution is the linear system x = (1 - d)/N + d * M x (dangling nodes
     simply have no out-links), rescaled to sum to 1.  Each step of that
     iteration reads the previous vector once, so ``steps_per_round`` steps
-    are chained lazily into one plan and then checkpointed; the L1 change of
-    the last step decides whether to stop.  ``isolated`` adds nodes (column
-    ``node``) without edges.  Output: (node, rank).
+    make a round: all but the last are chained lazily into one plan, and the
+    L1 change of the last decides whether to stop.  Only numbers that stand for
+    the nodes move.  ``isolated`` adds nodes (column
+    ``node``), with or without edges.  Output: (node, rank).
     """
     spark = edges.sparkSession
-    links = edges.select("src", "dst").distinct()
-    nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-    if isolated is not None:
-        nodes = nodes.unionByName(isolated.select("node"))
-    nodes = cut_lineage(nodes.distinct())
-    n = nodes.count()
+    links = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    names, links = _numbered(links, isolated)
+    n = names.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
+    links = kept(links.distinct().select(F.col("u").alias("node"), F.col("v").alias("dst")))
     # The links stay where they are, a busy sender's dealt over several tasks;
     # a step moves only the rank vector and the per-destination partial sums.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    senders = cut_lineage(links.groupBy(F.col("src").alias("node")).agg((F.lit(1.0) / F.count(F.lit(1))).alias("w")).repartition(parts, "node"))
-    weights = salted_join(links.withColumnRenamed("src", "node"), senders, "node", "dst").withColumn("share", share_of("dst"))
-    weights = cut_lineage(weights.repartition(parts, "node", "share"))
+    degrees = kept(links.groupBy("node").agg(F.count(F.lit(1)).alias("out")))
+    busy = F.col("out") > BUSY
+    senders = degrees.select("node", (F.lit(1.0) / F.col("out")).alias("w"), F.when(busy, SALTS).otherwise(1).alias("shares"))
+    senders = cut_lineage(senders.repartition(parts, "node"))
+    weights = links.join(kept(senders), "node").select("node", "dst", "w", F.pmod(F.hash("dst"), "shares").alias("share"))
     # ranks of addresses that send nothing feed no other, so they are computed once at the end
-    inner = salted_join(weights, senders.select(F.col("node").alias("dst")), "dst", "node", "left_semi")
+    inner = weights.join(degrees.select(F.col("node").alias("dst")), "dst", "left_semi").select("node", "share", "dst", "w")
     inner = cut_lineage(inner.repartition(parts, "node", "share"))
     teleport = F.lit((1.0 - damping) / n)
 
-    def step(x: DataFrame, over: DataFrame, to: DataFrame) -> DataFrame:
-        inflow = (
-            over.join(x.select("node", "x", every_share().alias("share")), ["node", "share"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
-        )
-        return to.select("node").join(inflow, "node", "left").select(
-            "node", (teleport + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
-        )
+    def inflow(x: DataFrame, over: DataFrame) -> DataFrame:
+        shares = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+        flows = over.join(x.select("node", "x", shares), ["node", "share"])
+        return flows.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("w")).alias("inflow"))
 
-    x = cut_lineage(senders.select("node", teleport.alias("x")))
+    rank = (teleport + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+    x = cut_lineage(senders.select("node", "shares", teleport.alias("x")))
     for _ in range(-(-max_iter // steps_per_round)):
-        for _ in range(steps_per_round):
-            last = x.select("node", F.col("x").alias("prev"))
-            x = step(x, inner, senders)
-        x = cut_lineage(x.join(last, "node"))
+        for _ in range(steps_per_round - 1):
+            x = senders.join(inflow(x, inner), "node", "left").select("node", "shares", rank)
+        last = cut_lineage(x)
+        x = senders.join(inflow(last, inner), "node", "left").select("node", "shares", rank)
+        x = cut_lineage(x.join(last.select("node", F.col("x").alias("prev")), "node"))
         delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
-        x = x.select("node", "x")
+        x = x.select("node", "shares", "x")
         if delta < tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
-    x = cut_lineage(step(x, weights, nodes))
+    last = inflow(x, weights).withColumnRenamed("node", "id")
+    x = kept(names.join(last, "id", "left").select("node", rank))
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 

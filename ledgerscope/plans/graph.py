@@ -22,20 +22,11 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85) -> DataFrame:
     addresses, unweighted.  Addresses with no outgoing link spread their rank
     evenly over all nodes.
     """
-    rows = valid(tx, ["block_number", "value"])
-    nodes = (
-        rows.select(F.col("from_address").alias("node"))
-        .unionByName(rows.select(F.col("to_address").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    links = _both_ends(rows).where(F.col("from_address") != F.col("to_address")).select(
-        F.col("from_address").alias("src"), F.col("to_address").alias("dst")
-    )
-    # isolated nodes (only self-transfers) take part as nodes without links
-    loops = nodes.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_anti").join(
-        links.select(F.col("dst").alias("node")).distinct(), "node", "left_anti"
-    )
+    rows = valid(tx, ["block_number", "value"]).select("from_address", "to_address")
+    linked = F.coalesce(F.col("from_address") != F.col("to_address"), F.lit(False))
+    links = rows.where(linked).select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
+    # the ends of self-transfers and one-sided rows take part as nodes, linked elsewhere or not
+    loops = rows.where(~linked).select(F.explode(F.array("from_address", "to_address")).alias("node")).where("node IS NOT NULL")
     ranks = pagerank(links, damping, isolated=loops)
     return ranks.select(F.col("node").alias("address"), "rank")
 

@@ -6,6 +6,7 @@ import os
 import random
 import subprocess
 import sys
+from urllib.parse import urlparse
 
 import pytest
 
@@ -16,7 +17,7 @@ from ledgerscope.plans.approx import distinct_counterparties_per_contract_approx
 from ledgerscope.plans.blocks import transactions_without_block
 from ledgerscope.plans.gas import monthly_avg_contract_gas, monthly_fee_totals
 from ledgerscope.plans.wash import DAY, wash_trade_cycles
-from ledgerscope.session import object_store_conf
+from ledgerscope.session import checkpoint_root, object_store_conf
 
 TX = "hash string, block_hash string, block_number string, from_address string, to_address string, value string, gas string, gas_price string, block_timestamp string"
 
@@ -34,6 +35,26 @@ def test_hub_and_one_giant_component(spark):
     assert labels == {**{n: "hub" for pair in hub for n in pair}, **{n: "z0" for pair in chain for n in pair}, "alone": "alone"}
 
 
+def folder_size(spark):
+    root = urlparse(checkpoint_root(spark)).path
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+
+def long_names(n, seed):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("0123456789abcdef", k=2000)) for _ in range(n)]
+
+
+def test_pagerank_steps_do_not_write_node_names(spark):
+    names = long_names(200, 1)
+    links = [(a, names[(i + k) % 200]) for i, a in enumerate(names) for k in (3, i % 50 + 4)]
+    links = spark.createDataFrame(links, "src string, dst string")
+    before = folder_size(spark)
+    assert pagerank(links, tol=1e-2).count() == 200
+    # once with their numbers and once with their ranks
+    assert folder_size(spark) - before < 3 * 200 * 2000
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, x int")
     lookup = spark.createDataFrame([("hot", 7), ("cold", 8)], "k string, y int")
