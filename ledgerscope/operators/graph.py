@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.skew import SALTS, salted_join
+from ledgerscope.operators.skew import SALTS
 from ledgerscope.session import checkpoint_root, kept
 
 # Links from which a sender's are dealt over several tasks.
@@ -43,18 +43,17 @@ def _numbered(links: DataFrame, alone: DataFrame | None = None) -> tuple[DataFra
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    low = kept(both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m")))
     larger = both.where(F.col("v") > F.col("u"))
-    return salted_join(larger, low, "u", "v").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return larger.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = salted_join(down, low, "u", "v").select(F.col("v").alias("u"), "m")
-    own = low.select("u", "m")
-    return linked.unionByName(own).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
+    low = kept(down.groupBy("u").agg(F.min("v").alias("m")))
+    linked = down.join(low, "u").select(F.col("v").alias("u"), "m")
+    return linked.unionByName(low).where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -64,14 +63,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     alternating large-star / small-star rounds of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), converge in
     a logarithmic number of rounds; the node with the smallest label is kept
-    as each star's centre.  The rows of a hub are dealt over several tasks.
-    Output: (node, component).
+    as each star's centre.  They run on numbers that stand for the nodes, and
+    adaptive execution splits the rows of a hub.  Output: (node, component).
     """
-    loops = edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("node")).distinct()
-    e = cut_lineage(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
+    names, e = _numbered(edges.select("u", "v").where("u IS NOT NULL AND v IS NOT NULL"))
+    e = kept(e.where("u != v").distinct())
     before = None
     for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = kept(_small_star(kept(_large_star(e))))
         # order-free fingerprint of a distinct edge set: equal before and after only at the fixed point
         print_ = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
         now = e.agg(F.count(F.lit(1)), print_, F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
@@ -80,12 +79,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         before = now
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # now every edge points from a node to its component's smallest node
-    linked = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    centres = e.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    labels = linked.unionByName(centres)
-    alone = loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("component"))
-    return labels.unionByName(alone)
+    # now every edge points from a node to its component's centre; centres and lone nodes have none
+    stars = e.select(F.col("u").alias("id"), F.col("v").alias("centre"))
+    placed = kept(names.join(stars, "id", "left").select("node", F.coalesce("centre", "id").alias("centre")))
+    first = kept(placed.groupBy("centre").agg(F.min("node").alias("component")))
+    return placed.join(first, "centre").select("node", "component")
 
 
 def pagerank(

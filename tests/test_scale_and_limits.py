@@ -55,6 +55,15 @@ def test_pagerank_steps_do_not_write_node_names(spark):
     assert folder_size(spark) - before < 3 * 200 * 2000
 
 
+def test_component_rounds_do_not_write_node_names(spark):
+    names = long_names(200, 2)
+    links = spark.createDataFrame(list(zip(names, names[1:])), "u string, v string")
+    before = folder_size(spark)
+    assert {r.component for r in connected_components(links).collect()} == {min(names)}
+    # once with their numbers and once with their centres
+    assert folder_size(spark) - before < 3 * 200 * 2000
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, x int")
     lookup = spark.createDataFrame([("hot", 7), ("cold", 8)], "k string, y int")
