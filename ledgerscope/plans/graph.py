@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.graph import bounded_reach, connected_components, cut_lineage, pagerank
-from ledgerscope.operators.skew import salted_join
 from ledgerscope.operators.validity import valid
+from ledgerscope.session import kept
 
 
 def _both_ends(df: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def address_connected_components(tx: DataFrame) -> DataFrame:
     """
     rows = _both_ends(valid(tx, ["block_number"]))
     edges = rows.select(F.col("from_address").alias("u"), F.col("to_address").alias("v"))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return salted_join(labels, sizes, "component", "node").select(F.col("node").alias("address"), "component", "size")
+    labels = kept(connected_components(edges))
+    sizes = kept(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
 
 
 def scam_taint_hops(tx: DataFrame, reports: DataFrame, max_hops: int = 3) -> DataFrame:

@@ -16,6 +16,7 @@ from ledgerscope.plans.activity import address_first_seen, monthly_avg_value
 from ledgerscope.plans.approx import distinct_counterparties_per_contract_approx
 from ledgerscope.plans.blocks import transactions_without_block
 from ledgerscope.plans.gas import monthly_avg_contract_gas, monthly_fee_totals
+from ledgerscope.plans.graph import address_connected_components
 from ledgerscope.plans.wash import DAY, wash_trade_cycles
 from ledgerscope.session import checkpoint_root, object_store_conf
 
@@ -64,6 +65,14 @@ def test_component_rounds_do_not_write_node_names(spark):
     assert folder_size(spark) - before < 3 * 200 * 2000
 
 
+def test_address_components_do_not_write_addresses_every_round(spark):
+    names = long_names(200, 3)
+    tx = spark.createDataFrame([transaction(from_address=a, to_address=b) for a, b in zip(names, names[1:])], TX)
+    before = folder_size(spark)
+    assert {(r.component, r.size) for r in address_connected_components(tx).collect()} == {(min(names), 200)}
+    assert folder_size(spark) - before < 4 * 200 * 2000
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, x int")
     lookup = spark.createDataFrame([("hot", 7), ("cold", 8)], "k string, y int")
