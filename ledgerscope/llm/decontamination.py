@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.batches import text_slices
 from ledgerscope.llm.hashing import text_bytes, window_hashes, word_hashes
+from ledgerscope.operators.screen import screened
 from ledgerscope.session import kept
 
 SEED_WORDS = 3
@@ -131,7 +132,8 @@ def find_leaks(
     texts_of = items.groupBy(F.col("key").alias("item")).agg(F.min("text").alias("item_text"))
     one = F.struct("uses", "item", "item_text", "low", "high")
     tries = kept(places.join(texts_of, "item").groupBy("key").agg(F.sort_array(F.collect_list(one)).alias("tries")))
-    # texts without a candidate are left out before any of them moves
-    found = _score(texts.join(tries.select("key"), "key", "left_semi").join(tries, "key"))
+    # nearly all texts without a candidate are left out before any of them moves
+    likely, _ = screened(texts, tries, "key")
+    found = _score(likely.join(tries, "key"))
     found = found.groupBy("key", "item").agg(F.max("score").alias("score"))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "score")

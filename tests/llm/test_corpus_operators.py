@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -272,6 +273,35 @@ def test_other_languages_are_rejected(spark):
         assert all(found[i].language == "other" and not found[i].kept for i, *_ in unlisted)
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins that behave as if every table were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {p: p.stat().st_size for folder in folders for p in Path(folder).rglob("shuffle_*.data")}
+
+
+def shuffled_bytes(spark, result):
+    """Size of the shuffle files that computing ``result`` adds, and its rows."""
+    before = shuffle_files(spark)
+    rows = result.collect()
+    return sum(size for path, size in shuffle_files(spark).items() if path not in before), rows
+
+
+def test_texts_without_a_candidate_are_not_shuffled(spark, no_small_tables):
+    item = prose(90, 40)
+    rows = [*(prose(1000 + i, 3000) for i in range(40)), f"{prose(91, 30)} {item}"]
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    moved, found = shuffled_bytes(spark, decontamination.find_leaks(table(spark, rows), benchmark))
+    assert [(r.doc_id, r.score) for r in found] == [(40, 1.0)]
+    assert moved < 100_000 < sum(map(len, rows)) / 5
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(3, 40))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))

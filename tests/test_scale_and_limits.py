@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerscope.operators.graph import connected_components, pagerank
+from ledgerscope.operators.screen import screened
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.plans.activity import address_first_seen, monthly_avg_value
 from ledgerscope.plans.approx import distinct_counterparties_per_contract_approx
@@ -73,6 +74,16 @@ def test_address_components_do_not_write_addresses_every_round(spark):
     assert folder_size(spark) - before < 4 * 200 * 2000
 
 
+def test_screened_rows_join_as_all_rows_would(spark):
+    rows = spark.createDataFrame([(f"k{i % 900}", i) for i in range(1000)] + [(None, 1), ("", 2)], "k string, x int")
+    listed = spark.createDataFrame([(f"k{i}",) for i in range(0, 2000, 9)] * 2 + [(None,)], "k string")
+    likely, others = screened(rows, listed, "k")
+    assert sorted(map(str, likely.union(others).collect())) == sorted(map(str, rows.collect()))
+    names = {r.k for r in listed.collect()}
+    assert {r.k for r in likely.collect()} == {r.k for r in rows.collect() if r.k in names}
+    assert screened(rows, listed.limit(0), "k")[0].isEmpty()
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, x int")
     lookup = spark.createDataFrame([("hot", 7), ("cold", 8)], "k string, y int")
