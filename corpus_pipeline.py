@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm import byte_bpe, decontamination, language, near_duplicates, secrets
 from ledgerscope.llm.queries import ROW_ID, numbered_rows, vocabulary, without
+from ledgerscope.operators.screen import screened
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.session import kept
 from ledgerscope.sources.tables import read_table
@@ -45,10 +46,11 @@ def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def secrets_redacted(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mask secrets in the documents that hold any; ``n_chars`` follows the new text."""
     ledger = secrets.scan(docs)
-    found = kept(ledger.where(F.size("findings") > 0).select(F.col("blob").alias("found_blob")).distinct())
-    joined = docs.join(found, secrets.blob_of(docs["text"]) == found["found_blob"], "left")
-    text = F.when(F.col("found_blob").isNotNull(), secrets.redact(docs["text"])).otherwise(docs["text"])
-    masked = joined.withColumn("text", text).drop("found_blob").select(*docs.columns)
+    found = kept(ledger.where(F.size("findings") > 0).select("blob").distinct()).withColumnRenamed("blob", "_blob")
+    likely, others = screened(docs.withColumn("_blob", secrets.blob_of("text")), found, "_blob")
+    joined = likely.join(found.withColumn("_found", F.lit(True)), "_blob", "left")
+    text = F.when(F.col("_found"), secrets.redact(F.col("text"))).otherwise(F.col("text"))
+    masked = others.select(*docs.columns).unionByName(joined.withColumn("text", text).select(*docs.columns))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 

@@ -26,6 +26,7 @@ from ledgerscope.llm import (
     sharding,
     token_counts,
 )
+from ledgerscope.operators.screen import screened
 from ledgerscope.session import checkpoint_root, kept
 from ledgerscope.sources.tables import read_table
 
@@ -163,9 +164,11 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     files = places.select("_file").distinct()  # one row per file, so one task can rank them
     files = kept(files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_number")))
     number = F.shiftleft(F.col("_number").cast("bigint"), 40) + F.col("_place")
-    return places.join(files, "_file").select(*[places[c] for c in docs.columns], number.alias(ROW_ID))
+    return places.join(F.broadcast(files), "_file").select(*[places[c] for c in docs.columns], number.alias(ROW_ID))
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """The numbered ``rows`` that ``rejected`` does not list by ROW_ID, without their numbers."""
-    return rows.join(kept(rejected.select(ROW_ID).distinct()), ROW_ID, "left_anti").drop(ROW_ID)
+    rejected = kept(rejected.select(ROW_ID).distinct())
+    likely, others = screened(rows, rejected, ROW_ID)
+    return others.unionByName(likely.join(rejected, ROW_ID, "left_anti")).drop(ROW_ID)

@@ -302,6 +302,27 @@ def test_texts_without_a_candidate_are_not_shuffled(spark, no_small_tables):
     assert moved < 100_000 < sum(map(len, rows)) / 5
 
 
+def test_rejecting_leaks_does_not_shuffle_other_texts(spark, no_small_tables, tmp_path):
+    item = prose(90, 40)
+    rows = [*(prose(1000 + i, 3000) for i in range(40)), f"{prose(91, 30)} {item}"]
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    moved, left = shuffled_bytes(spark, corpus_pipeline.no_benchmark_leaks(spark, docs, str(tmp_path)))
+    assert {r.doc_id for r in left} == set(range(40))
+    assert moved < 100_000 < sum(map(len, rows)) / 5
+
+
+def test_masking_secrets_does_not_shuffle_other_texts(spark, no_small_tables, tmp_path):
+    # a credential made up for this test
+    rows = [*(prose(1100 + i, 3000) for i in range(40)), "AKIA" + "Q7" * 8, None]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    moved, masked = shuffled_bytes(spark, corpus_pipeline.secrets_redacted(spark, docs, str(tmp_path)))
+    assert {r.doc_id: r.text for r in masked} == {**dict(enumerate(rows)), 40: "[secret]"}
+    assert moved < 100_000 < sum(map(len, rows[:40])) / 5
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(3, 40))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
